@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["purchases", "demand_history", "pricing_scenarios", "price_plans"]
@@ -25,13 +26,10 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in list(v))
+    if isinstance(v, np.generic):
+        return v.item()
     return v
 
 
