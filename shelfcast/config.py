@@ -86,8 +86,8 @@ class LinearDemand:
 class BoostingSettings:
     """Settings of the boosted-tree demand model (MLlib GBTRegressor)."""
 
-    max_iter: int = 60
-    step_size: float = 0.1
+    max_iter: int = 30
+    step_size: float = 0.15
     max_depth: int = 5
     min_instances_per_node: int = 10
     subsampling_rate: float = 0.8
@@ -96,6 +96,9 @@ class BoostingSettings:
     validation_tail: float = 0.1
     validation_tol: float = 1e-4
     seed: int = 42
+    # Fixed number of training partitions, so that row sampling sees the same
+    # layout on every cluster; raise it for very large panels.
+    partitions: int = 8
 
 
 @dataclass(frozen=True)
