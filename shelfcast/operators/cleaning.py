@@ -50,7 +50,7 @@ def tag_purchases(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", ts).withColumn("reason", rejection_reason(F.col("ts")))
 
 
-def _clean_projection(tagged: DataFrame) -> DataFrame:
+def clean_tagged(tagged: DataFrame) -> DataFrame:
     discount = F.least(F.greatest(F.coalesce(F.col("discount"), F.lit(0.0)), F.lit(0.0)), F.col("price"))
     probability = F.least(F.greatest(F.col("purchase_probability"), F.lit(0.0)), F.lit(1.0))
     date = F.to_date(F.col("ts"))
@@ -100,7 +100,7 @@ def clean_purchases(raw: DataFrame, observation: Observation | None = None) -> D
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("reason").isNotNull()).alias("rows_dropped"),
         )
-    return _clean_projection(tagged.filter(F.col("reason").isNull()))
+    return clean_tagged(tagged.filter(F.col("reason").isNull()))
 
 
 def quarantine_purchases(raw: DataFrame) -> DataFrame:
