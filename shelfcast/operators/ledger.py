@@ -11,10 +11,8 @@ so a long series costs time, not memory.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +53,17 @@ def with_streaks(rows: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> DataFr
     return with_run.withColumns({"penalty": penalty, "bonus": bonus}).drop("_changed", "_run_id")
 
 
-def _roll_stock(econ: Economics):
-    def roll(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _roll_stock(opening_stock: int, threshold: int, restock: int, cap: int, unit_cost: float, holding: float,
+                penalty: float):
+    """Row-by-row stock fold over sorted series rows; carries the stock across batches.
+
+    The returned closure captures plain numbers only and is shipped to Python
+    workers by value, so workers need NumPy and pandas but not this package.
+    """
+
+    def roll(batches):
         current = None
-        stock = econ.opening_stock
+        stock = opening_stock
         for pdf in batches:
             n = len(pdf)
             opening = np.empty(n, dtype=np.int64)
@@ -71,23 +76,18 @@ def _roll_stock(econ: Economics):
                 key = (plans[i], products[i])
                 if key != current:
                     current = key
-                    stock = econ.opening_stock
+                    stock = opening_stock
                 opening[i] = stock
                 d = demand[i]
                 sold = 0 if d <= 0 else min(int(math.ceil(d)), max(0, stock))
                 left = stock - sold
-                if left <= econ.restock_threshold:
-                    left = min(left + econ.restock_amount, econ.max_stock)
+                if left <= threshold:
+                    left = min(left + restock, cap)
                 sales[i] = sold
                 closing[i] = left
                 stock = left
             price = pdf["price"].to_numpy(dtype=float)
-            profit = (
-                price * sales
-                - econ.unit_cost * sales
-                - econ.holding_cost * closing
-                - econ.stockout_penalty * np.maximum(demand - sales, 0.0)
-            )
+            profit = price * sales - unit_cost * sales - holding * closing - penalty * np.maximum(demand - sales, 0.0)
             yield pdf.assign(opening=opening, sales=sales, closing=closing, profit=profit)
 
     return roll
@@ -105,7 +105,9 @@ def inventory_ledger(rows: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> Da
             T.StructField("profit", T.DoubleType()),
         ]
     )
-    return ordered.mapInPandas(_roll_stock(econ), schema)
+    roll = _roll_stock(econ.opening_stock, econ.restock_threshold, econ.restock_amount, econ.max_stock,
+                       econ.unit_cost, econ.holding_cost, econ.stockout_penalty)
+    return ordered.mapInPandas(roll, schema)
 
 
 def ledger_totals(ledger: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> DataFrame:
