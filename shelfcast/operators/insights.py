@@ -147,7 +147,8 @@ def price_histogram(values: DataFrame, column: str = "avg_price", bins: int = 30
 def monthly_revenue(clean: DataFrame, amount: str = "revenue_proxy") -> DataFrame:
     """Sum of an amount per calendar month, labelled by month end; empty months are 0."""
     per_month = clean.groupBy(F.last_day("date").alias("month_end")).agg(F.sum(amount).alias("revenue"))
-    span = clean.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    # The span comes from the small monthly table, so the log is scanned once.
+    span = per_month.agg(F.min("month_end").alias("first"), F.max("month_end").alias("last"))
     months = span.select(
         F.explode(
             F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("INTERVAL 1 MONTH"))

@@ -11,6 +11,7 @@ from shelfcast.operators import context, features, panel, stats
 from shelfcast.operators.cleaning import CLEAN_PURCHASES_SQL
 from shelfcast.operators.marts import PRODUCT_DAILY_FROM_CLEAN_SQL
 from shelfcast.plans.ingest import product_daily_mart
+from shelfcast.session import materialize
 from shelfcast.sources.tables import read_demand_history, read_scenarios
 
 
@@ -19,12 +20,18 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.demand_lags(conformed(spark, data_dir))
+    """Conformed panel rows with positions and lag features, written once to the checkpoint folder."""
+    return materialize(panel.demand_lags(conformed(spark, data_dir)))
 
 
 def split_rows(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
-    """Every panel row with its lag features and its time-split label."""
-    return panel.time_split(lagged(spark, data_dir), test_size)
+    """Every panel row with its lag features and its time-split label.
+
+    The result is materialised: statistics, features and forecasts all branch
+    from it, and without the written copy each branch would recompute the lag
+    windows and the split.
+    """
+    return materialize(panel.time_split(lagged(spark, data_dir), test_size))
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "shelfcast", master: str | None = None, conf: dict | None = None) -> SparkSession:
@@ -62,3 +62,14 @@ def _register(spark: SparkSession, folder: str) -> None:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared work folder for one run's outputs."""
     return f"{checkpoint_root(spark)}/shelfcast/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one derived table feeds many branches of a plan: it is computed
+    once, its lineage is cut (a lost executor re-reads files instead of
+    recomputing windows), and every branch scans the compact written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
