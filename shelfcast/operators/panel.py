@@ -2,8 +2,8 @@
 
 A series is one (store_id, category). Lag windows partition by series, so each
 task holds whole series of one row per day; no window spans the whole table.
-The time split finds its cut from per-day counts (one small row per day) and
-ranks rows only on the single day where the cut falls.
+The time split finds its cut day from per-day counts (one small row per day)
+and ranks rows only on that day.
 """
 
 from __future__ import annotations
@@ -134,33 +134,46 @@ def latest_lags(conformed: DataFrame) -> DataFrame:
     )
 
 
-def time_split(lagged: DataFrame, test_size: float = 0.2) -> DataFrame:
-    """Mark the last max(1, floor(n * test_size)) rows by (day, store, category, demand, position) as test.
+def split_point(lagged: DataFrame, test_size: float = 0.2) -> tuple | None:
+    """(cut day, test rows on that day) for a test set of the last max(1, floor(n * test_size)) rows.
 
-    Per-day counts give each day the number of rows after it; only the day
-    where the cut falls is ranked, so no window covers the whole table.
+    Computed from per-day row counts, a table of one row per day; only these
+    two scalars reach the driver. None for an empty panel.
     """
     per_day = lagged.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
     later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
     days = per_day.select(
         "day",
         "day_rows",
         F.coalesce(F.sum("day_rows").over(later), F.lit(0)).alias("rows_after"),
-        F.sum("day_rows").over(everything).alias("n"),
+        F.sum("day_rows").over(Window.partitionBy()).alias("n"),
     )
     k = F.greatest(F.lit(1), F.floor(F.col("n") * F.lit(float(test_size)))).cast("long")
-    days = days.select("day", "day_rows", (k - F.col("rows_after")).alias("need"))
-    tagged = lagged.join(days, "day", "left")
-    whole = tagged.filter((F.col("need") <= 0) | (F.col("need") >= F.col("day_rows"))).withColumn(
-        "split", F.when(F.col("need") <= 0, "train").otherwise("test")
+    cut = days.filter((F.col("rows_after") < k) & (k <= F.col("rows_after") + F.col("day_rows")))
+    row = cut.select("day", (k - F.col("rows_after")).alias("need")).first()
+    return None if row is None else (row["day"], row["need"])
+
+
+def time_split(lagged: DataFrame, test_size: float = 0.2) -> DataFrame:
+    """Mark the last max(1, floor(n * test_size)) rows by (day, store, category, demand, position) as test.
+
+    Days after the cut day are test and days before it train; only the rows of
+    the cut day itself are ranked, and that filter reaches the scan, so no
+    window covers the whole table.
+    """
+    point = split_point(lagged, test_size)
+    if point is None:
+        return lagged.withColumn("split", F.lit("train"))
+    cut_day, need = point
+    day = F.col("day")
+    whole = lagged.filter(day != F.lit(cut_day)).withColumn(
+        "split", F.when(day > F.lit(cut_day), F.lit("test")).otherwise(F.lit("train"))
     )
-    cut = tagged.filter((F.col("need") > 0) & (F.col("need") < F.col("day_rows")))
     from_end = Window.partitionBy("day").orderBy(*[F.col(c).desc() for c in SPLIT_ORDER])
-    cut = cut.withColumn(
-        "split", F.when(F.row_number().over(from_end) <= F.col("need"), "test").otherwise("train")
+    on_cut = lagged.filter(day == F.lit(cut_day)).withColumn(
+        "split", F.when(F.row_number().over(from_end) <= F.lit(need), F.lit("test")).otherwise(F.lit("train"))
     )
-    return whole.unionByName(cut).drop("need", "day_rows")
+    return whole.unionByName(on_cut)
 
 
 def random_split(lagged: DataFrame, seed: int = 42, test_size: float = 0.2) -> DataFrame:

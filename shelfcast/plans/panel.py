@@ -27,11 +27,11 @@ def lagged(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rows(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
     """Every panel row with its lag features and its time-split label.
 
-    The result is materialised: statistics, features and forecasts all branch
-    from it, and without the written copy each branch would recompute the lag
-    windows and the split.
+    The lagged panel is materialised, so statistics, features and forecasts
+    that all branch from it scan the written copy instead of recomputing the
+    lag windows; the split itself is two filters and a window over one day.
     """
-    return materialize(panel.time_split(lagged(spark, data_dir), test_size))
+    return panel.time_split(lagged(spark, data_dir), test_size)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:

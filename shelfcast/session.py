@@ -64,12 +64,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/shelfcast/{purpose}/run-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet below the shared work folder and continue from the written copy.
 
     Used where one derived table feeds many branches of a plan: it is computed
     once, its lineage is cut (a lost executor re-reads files instead of
-    recomputing windows), and every branch scans the compact written copy.
+    recomputing windows), and every branch scans the compact columnar copy
+    with column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{new_run_folder(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

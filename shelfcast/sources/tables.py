@@ -45,7 +45,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table; a scan coarser than the cluster's parallelism is spread out.
+
+    Parquet splits only at row-group boundaries, so a table stored as a few
+    large row groups would be parsed and cleaned by a few tasks. When the scan
+    has fewer partitions than the default parallelism, rows are redistributed
+    round-robin right after the scan; a large table already has many more
+    scan partitions than cores and is left as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    return df
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
