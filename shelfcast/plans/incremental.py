@@ -1,12 +1,17 @@
 """Incremental refresh of the category-daily mart as late purchases keep arriving.
 
-State lives in one folder: numbered mart versions and a small JSON file that
-names the current version and the arrival time processed so far. A run reads
-only rows that arrived at or after that time, finds the (date, category) keys
-they touch, recomputes just those keys from all clean rows of the log, and
-writes a new version = old rows of untouched keys + recomputed rows. The JSON
-file is written last, so a run that stops midway leaves the previous version
-current and the next run redoes the same arrivals.
+State lives in one folder: numbered versions of the mart and of its additive
+partial sums per (date, category) (demand, price and discount sums, row and id
+counts), and a small JSON file naming the current version and the arrival time
+processed so far. A run reads only rows that arrived at or after that time,
+finds the keys they touch, adds their partial sums to those keys' sums, and
+recomputes just those mart rows; rows of untouched keys are carried over. So
+a refresh costs work in proportion to the new arrivals and the mart, never a
+rescan of the whole log, and a touched key's row equals the one computed from
+all its clean rows, because the sums are additive.
+
+The JSON file is written last: a run that stops midway leaves the previous
+version current, and the next run redoes the same arrivals.
 """
 
 from __future__ import annotations
@@ -16,12 +21,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, marts
+from shelfcast.operators import cleaning
 from shelfcast.session import new_run_folder
 from shelfcast.sources.storage import path_exists, read_json, write_json, write_table
 from shelfcast.sources.tables import read_purchases
+from shelfcast.streaming.marts import mart_from_partials, partial_sums
 
 KEYS = ["date", "category"]
+SUMS = ["demand_sum", "price_sum", "rows", "ids", "discount_sum", "revenue_sum"]
 
 
 def _state(spark: SparkSession, state_dir: str) -> dict | None:
@@ -31,7 +38,7 @@ def _state(spark: SparkSession, state_dir: str) -> dict | None:
 
 def refresh_category_daily(spark: SparkSession, raw: DataFrame, state_dir: str,
                            until: dt.datetime | None = None) -> DataFrame:
-    """One refresh run over ``raw`` (the whole log); returns the mart version it leaves current.
+    """One refresh run over ``raw`` (the log as it stands); returns the mart version it leaves current.
 
     The first run loads rows with received_at < ``until`` (all rows if None);
     later runs load rows with received_at >= the processed time (and < ``until``).
@@ -39,28 +46,29 @@ def refresh_category_daily(spark: SparkSession, raw: DataFrame, state_dir: str,
     state = _state(spark, state_dir)
     arrived = F.col("received_at")
     window = F.lit(True) if until is None else arrived < F.lit(until)
-    if state is None:
-        new_rows = raw.filter(window)
-        version = 0
-        mart = marts.category_daily(cleaning.clean_purchases(new_rows))
-    else:
-        since = dt.datetime.fromisoformat(state["processed_until"])
-        new_rows = raw.filter((arrived >= F.lit(since)) & window)
-        version = state["version"] + 1
-        touched = cleaning.clean_purchases(new_rows).select(*KEYS).distinct()
-        # Recompute touched keys from every clean row of the log that is visible to this run.
-        visible = cleaning.clean_purchases(raw.filter(window))
-        recomputed = marts.category_daily(visible.join(touched, KEYS, "left_semi"))
-        current = spark.read.parquet(f"{state_dir}/mart/v={state['version']}")
-        mart = current.join(touched, KEYS, "left_anti").unionByName(recomputed)
+    if state is not None:
+        window = window & (arrived >= F.lit(dt.datetime.fromisoformat(state["processed_until"])))
+    new_rows = raw.filter(window)
     processed = new_rows.agg(F.max("received_at")).first()[0]
     if state is not None and processed is None:
         return spark.read.parquet(f"{state_dir}/mart/v={state['version']}")
-    write_table(mart, f"{state_dir}/mart/v={version}", order_by=KEYS)
-    if until is not None:
-        mark = until
+
+    fresh = partial_sums(cleaning.clean_purchases(new_rows), "category")
+    if state is None:
+        version, sums, mart = 0, fresh, mart_from_partials(fresh, "category")
     else:
-        mark = processed + dt.timedelta(microseconds=1) if processed else dt.datetime.min
+        version = state["version"] + 1
+        old_sums = spark.read.parquet(f"{state_dir}/sums/v={state['version']}")
+        old_mart = spark.read.parquet(f"{state_dir}/mart/v={state['version']}")
+        touched = fresh.select(*KEYS)
+        merged = old_sums.join(touched, KEYS, "left_semi").unionByName(fresh).groupBy(*KEYS).agg(
+            *[F.sum(c).alias(c) for c in SUMS]
+        )
+        sums = old_sums.join(touched, KEYS, "left_anti").unionByName(merged)
+        mart = old_mart.join(touched, KEYS, "left_anti").unionByName(mart_from_partials(merged, "category"))
+    write_table(sums, f"{state_dir}/sums/v={version}")
+    write_table(mart, f"{state_dir}/mart/v={version}", order_by=KEYS)
+    mark = until if until is not None else processed + dt.timedelta(microseconds=1)
     write_json(spark, f"{state_dir}/state.json", {"version": version, "processed_until": mark.isoformat()})
     return spark.read.parquet(f"{state_dir}/mart/v={version}")
 

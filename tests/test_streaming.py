@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, marts
 from shelfcast.plans import incremental
+from shelfcast.plans.ingest import CATEGORY_DAILY_MART_SQL
 from shelfcast.sources.tables import read_purchases
 from shelfcast.streaming.marts import read_stream_mart, read_stream_quarantine, start_daily_mart_stream
-from shelfcast.plans.ingest import CATEGORY_DAILY_MART_SQL
 from tests.oracle import assert_same
 
 
@@ -69,3 +69,12 @@ def test_incremental_rerun_without_arrivals_keeps_mart(spark, sf_small):
     first = incremental.refresh_category_daily(spark, raw, state)
     again = incremental.refresh_category_daily(spark, raw, state)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_incremental_refresh_in_three_runs(spark, odd_dir):
+    raw = read_purchases(spark, odd_dir)
+    state = tempfile.mkdtemp(prefix="incremental-")
+    incremental.refresh_category_daily(spark, raw, state, until=dt.datetime(2023, 9, 1))
+    incremental.refresh_category_daily(spark, raw, state, until=dt.datetime(2024, 5, 1))
+    mart = incremental.refresh_category_daily(spark, raw, state)
+    assert_same(mart, odd_dir, CATEGORY_DAILY_MART_SQL)
