@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.config import DEFAULT_ECONOMICS, DEFAULT_GATES, Economics, Gates
+from shelfcast.operators.quantiles import exact_quantiles
 
 SERIES = ["plan", "product_id"]
 PLAN_NAMES = ["low", "mid", "high", "random", "median", "greedy", "agent_v1"]
@@ -146,14 +147,18 @@ def plan_leaderboard(totals: DataFrame) -> DataFrame:
         F.avg("revenue").alias("mean_revenue"),
         F.avg("units").alias("mean_units"),
         F.avg("mean_price").alias("mean_price"),
-        F.percentile("profit", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    )
+    quartiles = exact_quantiles(totals, ["plan", "category"], "profit", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = quartiles.select(F.col("plan").alias("_qp"), F.col("category").alias("_qc"), "q1", "median", "q3")
+    board = board.join(
+        quartiles, board["plan"].eqNullSafe(quartiles["_qp"]) & board["category"].eqNullSafe(quartiles["_qc"]), "left"
     )
     ranked = board.withColumn(
         "rank", F.rank().over(Window.partitionBy("category").orderBy(F.col("mean_profit").desc())).cast("int")
     )
     return ranked.select(
         "plan", "category", "series", "mean_profit", "std_profit", "mean_revenue", "mean_units", "mean_price",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "rank",
+        "q1", "median", "q3", "rank",
     )
 
 

@@ -11,25 +11,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import CONFIGURED_CATEGORIES, DEFAULT_CONTEXT, ContextRules
+from shelfcast.operators.quantiles import exact_quantiles
 
 STATS_COLUMNS = ["category", "rows", "median_price", "mean_discount_rate", "mean_transaction_count", "mean_demand"]
 
 
 def category_stats(train: DataFrame) -> DataFrame:
-    """Per category and overall (category NULL): rows, median price and plain means."""
-    return (
+    """Per category and overall (category NULL): rows, median price and plain means.
+
+    Means come from one rollup; medians from ``exact_quantiles`` per category
+    and over all rows, so no category is sorted inside a single task.
+    """
+    means = (
         train.rollup("category")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.median("price").alias("median_price"),
             F.avg("avg_discount_rate").alias("mean_discount_rate"),
             F.avg("transaction_count").alias("mean_transaction_count"),
             F.avg("demand").alias("mean_demand"),
             F.grouping("category").alias("_overall"),
         )
         .filter((F.col("_overall") == 1) | F.col("category").isNotNull())
-        .select(*STATS_COLUMNS)
     )
+    median = {"median_price": 0.5}
+    medians = (
+        exact_quantiles(train.filter(F.col("category").isNotNull()), ["category"], "price", median)
+        .unionByName(exact_quantiles(train, [], "price", median).withColumn("category", F.lit(None).cast("string")))
+        .withColumnRenamed("category", "_mc")
+    )
+    joined = means.join(medians, means["category"].eqNullSafe(medians["_mc"]), "left")
+    return joined.select(*STATS_COLUMNS)
 
 
 def overall_stats(stats: DataFrame) -> DataFrame:
@@ -73,8 +84,9 @@ def fit_price_rules(train: DataFrame, rules: ContextRules = DEFAULT_CONTEXT) ->
     sx = F.stddev_samp("_x")
     ds, di = _guarded_rule("avg_discount_rate", F.col("_x"), n, sx, rules)
     ts, ti = _guarded_rule("transaction_count", F.col("_x"), n, sx, rules)
-    return with_x.groupBy("category").agg(
-        F.median("price").alias("median_price"),
+    medians = exact_quantiles(train, ["category"], "price", {"median_price": 0.5}).withColumnRenamed(
+        "category", "_mc")
+    lines = with_x.groupBy("category").agg(
         F.avg("avg_discount_rate").alias("mean_discount_rate"),
         F.avg("transaction_count").cast("double").alias("mean_transaction_count"),
         ds.cast("double").alias("discount_slope"),
@@ -82,6 +94,10 @@ def fit_price_rules(train: DataFrame, rules: ContextRules = DEFAULT_CONTEXT) ->
         ts.cast("double").alias("txn_slope"),
         ti.cast("double").alias("txn_intercept"),
     )
+    return lines.join(medians, lines["category"].eqNullSafe(medians["_mc"]), "left").select(
+        "category", "median_price", "mean_discount_rate", "mean_transaction_count",
+        "discount_slope", "discount_intercept", "txn_slope", "txn_intercept",
+    )
 
 
 def fit_elasticity(
@@ -105,9 +121,16 @@ def fit_elasticity(
     sx = F.stddev_samp("_x")
     fitted = F.least(F.greatest(F.regr_slope("_y", "_x"), F.lit(rules.elasticity_low)), F.lit(rules.elasticity_high))
     ok = (n_valid >= rules.min_elasticity_rows) & sx.isNotNull() & (sx > rules.min_std)
-    return masked.groupBy(*keys).agg(
+    fits = masked.groupBy(*keys).agg(
         n_valid.alias("days"),
-        F.coalesce(F.median("_p"), F.lit(1.0)).alias("median_price"),
         F.coalesce(F.avg("_d"), F.lit(1.0)).alias("mean_demand"),
         F.when(ok, fitted).otherwise(F.lit(rules.default_elasticity)).cast("double").alias("demand_elasticity"),
     )
+    medians = exact_quantiles(masked, keys, "_p", {"_median": 0.5}).select(
+        *[F.col(k).alias(f"_m_{k}") for k in keys], "_median"
+    )
+    on = [fits[k].eqNullSafe(medians[f"_m_{k}"]) for k in keys]
+    return fits.join(medians, on, "left").select(
+        *[fits[k] for k in keys], "days", F.coalesce(F.col("_median"), F.lit(1.0)).alias("median_price"),
+        "mean_demand", "demand_elasticity",
+    )
