@@ -8,13 +8,24 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A valid event time: ISO date, a space or a T, then a 24-hour time with seconds.
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
+def scalar_columns(one_row: DataFrame) -> dict[str, Column]:
+    """The columns of a one-row aggregate as scalar-subquery expressions.
+
+    Adding them with ``withColumns`` attaches totals such as an overall mean
+    to every row without a join: Spark runs the subquery once and uses its
+    result as a constant. No row gives NULLs; more than one row is an error.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return {c: packed[c] for c in one_row.columns}
+
+
 def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

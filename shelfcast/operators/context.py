@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_CONTEXT, ContextRules
-from shelfcast.functions.columns import is_finite, is_holiday_season, is_weekend
+from shelfcast.functions.columns import is_finite, is_holiday_season, is_weekend, scalar_columns
 from shelfcast.operators.stats import overall_stats
 
 
@@ -22,7 +22,7 @@ def with_stats(rows: DataFrame, stats: DataFrame) -> DataFrame:
     per_category = stats.filter(F.col("category").isNotNull()).select(
         "category", *[F.col(c).alias(f"cat_{c}") for c in stats.columns if c != "category"]
     )
-    return rows.join(per_category, "category", "left").crossJoin(F.broadcast(overall_stats(stats)))
+    return rows.join(per_category, "category", "left").withColumns(scalar_columns(overall_stats(stats)))
 
 
 def power_law_columns(price: Column, rules: ContextRules = DEFAULT_CONTEXT) -> tuple[Column, Column]:
@@ -109,7 +109,7 @@ def with_elasticity(rows: DataFrame, elasticity: DataFrame, stats: DataFrame,
     overall = overall_stats(stats).select(
         F.col("all_median_price").alias("_all_median"), F.col("all_mean_demand").alias("_all_mean")
     )
-    joined = rows.join(el, "category", "left").crossJoin(F.broadcast(overall))
+    joined = rows.join(el, "category", "left").withColumns(scalar_columns(overall))
     return joined.withColumns(
         {
             "el_median": F.coalesce(F.col("_el_median"), F.col("_all_median")),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import scalar_columns
+
 SERIES = ["store_id", "category"]
 FORECAST_COLUMNS = ["store_id", "category", "position", "day", "demand", "prediction"]
 METRIC_NAMES = ["rmse", "mae", "r2", "r2_positive", "mape", "wmape"]
@@ -29,7 +31,7 @@ def forecast_global_mean(split: DataFrame, group: list[str] | None = None) -> Da
     group = group or []
     train, test = _train_test(split)
     overall = _means(train, [], "_global", group)
-    joined = test.join(overall, group, "left") if group else test.crossJoin(F.broadcast(overall))
+    joined = test.join(overall, group, "left") if group else test.withColumns(scalar_columns(overall))
     return joined.withColumn("prediction", F.col("_global")).drop("_global")
 
 
@@ -45,7 +47,7 @@ def _with_fallbacks(test: DataFrame, train: DataFrame, group: list[str]) -> Data
     series = _means(train, SERIES, "_series", group)
     overall = _means(train, [], "_global", group)
     joined = test.join(series, group + SERIES, "left")
-    return joined.join(overall, group, "left") if group else joined.crossJoin(F.broadcast(overall))
+    return joined.join(overall, group, "left") if group else joined.withColumns(scalar_columns(overall))
 
 
 def forecast_last_value(split: DataFrame, group: list[str] | None = None) -> DataFrame:
@@ -151,9 +153,9 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = 4, min_train: int = 20, m
     k = F.greatest(F.lit(1), F.least(F.lit(n_folds), F.col("m") - 1))
     params = total.select(k.alias("k"), F.greatest(F.lit(2), F.floor(F.col("m") / (k + 1))).cast("int").alias("m0"))
     folds = rows.sparkSession.range(n_folds).select(F.col("id").cast("int").alias("fold"))
-    folds = folds.crossJoin(F.broadcast(params)).filter(F.col("fold") < F.col("k"))
+    folds = folds.withColumns(scalar_columns(params)).filter(F.col("fold") < F.col("k"))
     last_train = F.col("m0") + F.col("fold")
-    per_fold = folds.crossJoin(F.broadcast(months)).groupBy("fold", "m0").agg(
+    per_fold = folds.join(F.broadcast(months), F.col("month_no") <= last_train + 1).groupBy("fold", "m0").agg(
         F.sum(F.when(F.col("month_no") <= last_train, F.col("month_rows")).otherwise(0)).alias("train_rows"),
         F.sum(F.when(F.col("month_no") == last_train + 1, F.col("month_rows")).otherwise(0)).alias("test_rows"),
         F.max(F.when(F.col("month_no") == last_train + 1, F.col("month"))).alias("test_month"),

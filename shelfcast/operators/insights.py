@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import scalar_columns
 from shelfcast.operators.quantiles import exact_quantiles
 
 SORT_METRICS = ("demand", "revenue_proxy", "transaction_count")
@@ -128,7 +129,7 @@ def price_histogram(values: DataFrame, column: str = "avg_price", bins: int = 30
     binned = (
         values.select(F.col(column).alias("x"))
         .filter(x.isNotNull())
-        .crossJoin(F.broadcast(bounds))
+        .withColumns(scalar_columns(bounds))
         .withColumn("g", F.least(F.greatest(guess, F.lit(1)), F.lit(bins)))
     )
     exact = (
@@ -138,7 +139,7 @@ def price_histogram(values: DataFrame, column: str = "avg_price", bins: int = 30
     )
     counts = binned.select(exact.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     bin_table = values.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    edges = bin_table.crossJoin(F.broadcast(bounds)).select(
+    edges = bin_table.withColumns(scalar_columns(bounds)).select(
         "bin", lower_of(F.col("bin")).alias("lower"), lower_of(F.col("bin") + 1).alias("upper")
     )
     return edges.join(counts, "bin", "left").select(

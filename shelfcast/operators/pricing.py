@@ -26,7 +26,7 @@ from shelfcast.config import (
     LinearDemand,
     PriceGrid,
 )
-from shelfcast.functions.columns import grid_price, snap_index
+from shelfcast.functions.columns import grid_price, scalar_columns, snap_index
 from shelfcast.operators.context import calibrated, with_elasticity
 
 
@@ -65,7 +65,7 @@ def context_raw_demand(contexts: DataFrame, train: DataFrame) -> DataFrame:
     return (
         contexts.join(by_weekday, ["category", "day_of_week"], "left")
         .join(by_category, "category", "left")
-        .crossJoin(F.broadcast(overall))
+        .withColumns(scalar_columns(overall))
         .withColumn("raw_demand", F.coalesce("_wd", "_cat", "_all"))
         .drop("_wd", "_cat", "_all")
     )
@@ -76,7 +76,10 @@ def context_curves(contexts: DataFrame, prices: DataFrame, train: DataFrame, ela
     """Demand of each distinct context at each price: (category, day_of_week, price_idx, price, demand)."""
     raw = context_raw_demand(contexts.select("category", "day_of_week").distinct(), train)
     with_el = with_elasticity(raw, elasticity, stats, rules)
-    curve = with_el.crossJoin(F.broadcast(prices))
+    # The candidate prices are a short fixed list (grid levels or probe prices): one
+    # scalar array, expanded per context by a generator instead of a join.
+    levels = prices.agg(F.sort_array(F.collect_list(F.struct("price_idx", "price"))).alias("_levels")).scalar()
+    curve = with_el.select("*", F.inline(levels))
     demand = calibrated(F.col("raw_demand"), F.col("price"), F.col("el_median"), F.col("el_beta"), rules)
     return curve.select("category", "day_of_week", "price_idx", "price", demand.alias("demand"))
 

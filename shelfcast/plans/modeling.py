@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
+from shelfcast.functions.columns import scalar_columns
 from shelfcast.operators import context, features, forecast, models, stats
 from shelfcast.operators.panel import demand_lags
 from shelfcast.plans.panel import conformed, split_rows
@@ -186,7 +187,7 @@ def forecast_results(predictions: DataFrame, min_r2: float = 0.30) -> DataFrame:
     """(model, metric) rows with pass flags for the candidate ``model``."""
     per_model = forecast.forecast_metrics(predictions, ["model"])
     best_baseline = per_model.filter(F.col("model") != "model").agg(F.min("wmape").alias("best_wmape"))
-    long = per_model.crossJoin(F.broadcast(best_baseline)).select(
+    long = per_model.withColumns(scalar_columns(best_baseline)).select(
         "model", "best_wmape", F.inline(F.array(*[
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in forecast.METRIC_NAMES
         ]))
@@ -233,7 +234,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Boosting
         fold_split = tagged.select("store_id", "category", "position", "split")
         relagged = demand_lags(base, fill=train_fill).join(fold_split, ["store_id", "category", "position"])
         overall = relagged.filter(F.col("split") == "train").agg(F.avg("demand").alias("_all"))
-        relagged = relagged.crossJoin(F.broadcast(overall)).withColumns({
+        relagged = relagged.withColumns(scalar_columns(overall)).withColumns({
             "demand_lag1": F.coalesce("demand_lag1", "_all"),
             "demand_roll7_mean": F.coalesce("demand_roll7_mean", "_all"),
         }).drop("_all")
