@@ -33,14 +33,14 @@ def category_stats(train: DataFrame) -> DataFrame:
         )
         .filter((F.col("_overall") == 1) | F.col("category").isNotNull())
     )
-    median = {"median_price": 0.5}
-    medians = (
-        exact_quantiles(train.filter(F.col("category").isNotNull()), ["category"], "price", median)
-        .unionByName(exact_quantiles(train, [], "price", median).withColumn("category", F.lit(None).cast("string")))
-        .withColumnRenamed("category", "_mc")
-    )
-    joined = means.join(medians, means["category"].eqNullSafe(medians["_mc"]), "left")
-    return joined.select(*STATS_COLUMNS)
+    # Each row once under its category and once under the overall group (_all = 1),
+    # so one sort yields both kinds of median.
+    both = train.filter(F.col("category").isNotNull()).select(F.lit(0).alias("_all"), "category", "price").unionByName(
+        train.select(F.lit(1).alias("_all"), F.lit(None).cast("string").alias("category"), "price"))
+    medians = exact_quantiles(both, ["_all", "category"], "price", {"median_price": 0.5})
+    medians = medians.select(F.col("_all").alias("_ma"), F.col("category").alias("_mc"), "median_price")
+    on = (means["_overall"] == medians["_ma"]) & means["category"].eqNullSafe(medians["_mc"])
+    return means.join(medians, on, "left").select(*STATS_COLUMNS)
 
 
 def overall_stats(stats: DataFrame) -> DataFrame:

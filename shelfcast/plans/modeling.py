@@ -23,8 +23,8 @@ from shelfcast.config import BoostingSettings
 from shelfcast.functions.columns import scalar_columns
 from shelfcast.operators import context, features, forecast, models, stats
 from shelfcast.operators.panel import demand_lags
-from shelfcast.plans.panel import conformed, split_rows
-from shelfcast.session import checkpoint_root, new_run_folder
+from shelfcast.plans.panel import conformed, fitted, split_rows
+from shelfcast.session import checkpoint_root, materialize, new_run_folder
 from shelfcast.sources.storage import path_exists, read_json, read_text, write_json, write_table, write_text
 from shelfcast.sources.tables import read_scenarios
 
@@ -47,10 +47,16 @@ def _model_home(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/shelfcast/models/{key}"
 
 
+def _feature_tables(train: DataFrame) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """Category statistics (written once) and indicator columns: what the feature matrix needs."""
+    return fitted(stats.category_stats(train), "category_stats"), features.vocabulary_columns(
+        stats.category_vocabulary(train))
+
+
 def _fitted_tables(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, list[tuple[str, str]]]:
-    cat_stats = stats.category_stats(train)
-    rules = stats.fit_price_rules(train)
-    elasticity = stats.fit_elasticity(train, ["category"]).drop("days")
+    cat_stats = fitted(stats.category_stats(train), "category_stats")
+    rules = fitted(stats.fit_price_rules(train), "price_rules")
+    elasticity = fitted(stats.fit_elasticity(train, ["category"]).drop("days"), "elasticity")
     vocab = features.vocabulary_columns(stats.category_vocabulary(train))
     return cat_stats, rules, elasticity, vocab
 
@@ -173,9 +179,11 @@ def forecast_ridge(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> Da
     """Ridge baseline on the unscaled feature table; predictions on test rows, floored at 0."""
     rows = split_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
-    cat_stats, _, _, vocab = _fitted_tables(train)
+    cat_stats, vocab = _feature_tables(train)
     names = features.feature_names(vocab)
-    matrix = features.feature_matrix(rows, cat_stats, vocab)
+    # The fit makes several passes (scale, normal equations) and the test rows are
+    # scored afterwards: all of them read one written feature table.
+    matrix = materialize(features.feature_matrix(rows, cat_stats, vocab), "ridge_features")
     model = models.fit_ridge(matrix.filter(F.col("split") == "train"), names, alpha)
     return models.predict(model, matrix.filter(F.col("split") == "test"), names).select(*FORECAST_COLUMNS)
 
@@ -239,7 +247,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Boosting
             "demand_roll7_mean": F.coalesce("demand_roll7_mean", "_all"),
         }).drop("_all")
         train = relagged.filter(F.col("split") == "train")
-        cat_stats, _, _, vocab = _fitted_tables(train)
+        cat_stats, vocab = _feature_tables(train)
         names = features.feature_names(vocab)
         matrix = features.feature_matrix(relagged, cat_stats, vocab).persist()
         try:

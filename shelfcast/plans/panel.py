@@ -34,6 +34,16 @@ def split_rows(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> Da
     return panel.time_split(lagged(spark, data_dir), test_size)
 
 
+def fitted(table: DataFrame, name: str) -> DataFrame:
+    """A fitted statistics table written once to the shared folder.
+
+    Statistics feed several branches of one job (joins, fallback subqueries,
+    saved side tables); reading the small written copy keeps each branch from
+    repeating the fit and its sorts.
+    """
+    return materialize(table, f"fitted/{name}")
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir).filter(F.col("split") == "train")
 
@@ -101,7 +111,7 @@ def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     train = train_rows(spark, data_dir)
-    return stats.category_stats(train), stats.fit_price_rules(train)
+    return fitted(stats.category_stats(train), "category_stats"), fitted(stats.fit_price_rules(train), "price_rules")
 
 
 def power_law_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +126,9 @@ def price_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train_rows(spark, data_dir)
-    elasticity = stats.fit_elasticity(train, ["category"])
-    return context.calibrate_demand(read_scenarios(spark, data_dir), elasticity, stats.category_stats(train))
+    elasticity = fitted(stats.fit_elasticity(train, ["category"]), "elasticity")
+    return context.calibrate_demand(
+        read_scenarios(spark, data_dir), elasticity, fitted(stats.category_stats(train), "category_stats"))
 
 
 def complete_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +141,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     vocab = features.vocabulary_columns(stats.category_vocabulary(train))
-    return features.feature_matrix(rows, stats.category_stats(train), vocab).drop("day")
+    return features.feature_matrix(rows, fitted(stats.category_stats(train), "category_stats"), vocab).drop("day")
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import with_views
 from shelfcast.operators import ledger, panel, pricing, stats
-from shelfcast.plans.panel import _FITTED, calibrated_sql, conformed, train_rows
+from shelfcast.plans.panel import _FITTED, calibrated_sql, conformed, fitted, train_rows
 from shelfcast.session import new_run_folder
 from shelfcast.sources.storage import write_json, write_table
 from shelfcast.sources.tables import read_price_plans, read_scenarios
@@ -18,7 +18,8 @@ from shelfcast.sources.tables import read_price_plans, read_scenarios
 
 def _fits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     train = train_rows(spark, data_dir)
-    return train, stats.fit_elasticity(train, ["category"]), stats.category_stats(train)
+    elasticity = fitted(stats.fit_elasticity(train, ["category"]), "elasticity")
+    return train, elasticity, fitted(stats.category_stats(train), "category_stats")
 
 
 def snap_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
