@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import scalar_columns
-from shelfcast.operators.quantiles import exact_quantiles
 
 SORT_METRICS = ("demand", "revenue_proxy", "transaction_count")
 
@@ -85,11 +84,15 @@ def _grid_rules(p5: F.Column, p95: F.Column) -> list[F.Column]:
 
 
 def suggest_price_grid(category_daily: DataFrame) -> DataFrame:
-    """Grid bounds and step from exact 5th and 95th percentiles of daily average prices."""
-    spread = exact_quantiles(category_daily, [], "avg_price", {"p5": 0.05, "p95": 0.95})
-    # An empty mart still gives one row, with NULL bounds, like a plain aggregate.
-    empty = category_daily.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in ("p5", "p95")])
-    q = spread.unionByName(empty).agg(F.max("p5").alias("p5"), F.max("p95").alias("p95"))
+    """Grid bounds and step from exact 5th and 95th percentiles of daily average prices.
+
+    The mart holds one row per category and day, so the whole table is
+    bounded by the calendar and Spark's exact ``percentile`` can hold it.
+    """
+    q = category_daily.agg(
+        F.percentile("avg_price", F.lit(0.05)).alias("p5"),
+        F.percentile("avg_price", F.lit(0.95)).alias("p95"),
+    )
     return q.select("p5", "p95", *_grid_rules(F.col("p5"), F.col("p95")))
 
 

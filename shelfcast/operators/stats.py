@@ -106,11 +106,17 @@ def fit_elasticity(
     price: str = "price",
     demand: str = "demand",
     rules: ContextRules = DEFAULT_CONTEXT,
+    daily_keys: bool = False,
 ) -> DataFrame:
     """Log-log slope of demand on price per key, clipped, with guarded fallbacks.
 
     Invalid rows (price <= 0 or demand < 0) are masked rather than filtered,
     so a key whose rows are all invalid still gets its fallback row.
+
+    ``daily_keys`` says that the rows hold at most one row per key and day (a
+    product-daily mart): a group is then bounded by the number of days, and
+    the median is taken inside the same aggregation. Otherwise (a category of
+    a store panel grows with the stores) it comes from ``exact_quantiles``.
     """
     valid = (F.col(price) > 0) & (F.col(demand) >= 0)
     x = F.when(valid, F.log1p(price))
@@ -121,6 +127,13 @@ def fit_elasticity(
     sx = F.stddev_samp("_x")
     fitted = F.least(F.greatest(F.regr_slope("_y", "_x"), F.lit(rules.elasticity_low)), F.lit(rules.elasticity_high))
     ok = (n_valid >= rules.min_elasticity_rows) & sx.isNotNull() & (sx > rules.min_std)
+    if daily_keys:
+        return masked.groupBy(*keys).agg(
+            n_valid.alias("days"),
+            F.coalesce(F.median("_p"), F.lit(1.0)).alias("median_price"),
+            F.coalesce(F.avg("_d"), F.lit(1.0)).alias("mean_demand"),
+            F.when(ok, fitted).otherwise(F.lit(rules.default_elasticity)).cast("double").alias("demand_elasticity"),
+        )
     fits = masked.groupBy(*keys).agg(
         n_valid.alias("days"),
         F.coalesce(F.avg("_d"), F.lit(1.0)).alias("mean_demand"),

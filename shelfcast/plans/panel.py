@@ -99,7 +99,8 @@ def fit_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elasticity per (product, category) over the product-daily mart of the purchase log."""
-    return stats.fit_elasticity(product_daily_mart(spark, data_dir), ["product_id", "category"], price="avg_price")
+    return stats.fit_elasticity(product_daily_mart(spark, data_dir), ["product_id", "category"], price="avg_price",
+                                daily_keys=True)
 
 
 def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
