@@ -2,7 +2,7 @@
 
 State lives in one folder: numbered versions of the mart and of its additive
 partial sums per (date, category) (demand, price and discount sums, row and id
-counts), and a small JSON file naming the current version and the arrival time
+counts), and a small JSON file naming the current tables and the arrival time
 processed so far. A run reads only rows that arrived at or after that time,
 finds the keys they touch, adds their partial sums to those keys' sums, and
 recomputes just those mart rows; rows of untouched keys are carried over. So
@@ -17,6 +17,7 @@ version current, and the next run redoes the same arrivals.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from shelfcast.sources.tables import read_purchases
 from shelfcast.streaming.marts import mart_from_partials, partial_sums
 
 KEYS = ["date", "category"]
+# Arrival mark of an empty first run: the next run then reads every row.
+EARLIEST = dt.datetime(1970, 1, 1)
 SUMS = ["demand_sum", "price_sum", "rows", "ids", "discount_sum", "revenue_sum"]
 
 
@@ -49,28 +52,43 @@ def refresh_category_daily(spark: SparkSession, raw: DataFrame, state_dir: str,
     if state is not None:
         window = window & (arrived >= F.lit(dt.datetime.fromisoformat(state["processed_until"])))
     new_rows = raw.filter(window)
+    version = 0 if state is None else state["version"] + 1
+    # Every attempt writes below its own folder; the state file names the tables
+    # that are current, so a retry after a stop never meets a half-written table.
+    attempt = f"{state_dir}/v={version}-{uuid.uuid4().hex[:8]}"
+
     processed = new_rows.agg(F.max("received_at")).first()[0]
     if state is not None and processed is None:
-        return spark.read.parquet(f"{state_dir}/mart/v={state['version']}")
+        return spark.read.parquet(state["mart"])
 
-    fresh = partial_sums(cleaning.clean_purchases(new_rows), "category")
+    # The new arrivals are cleaned once: their partial sums are written, and both
+    # the sums and the mart below read that small copy.
+    fresh_path = f"{attempt}/arrivals"
+    write_table(partial_sums(cleaning.clean_purchases(new_rows), "category"), fresh_path)
+    fresh = spark.read.parquet(fresh_path)
     if state is None:
-        version, sums, mart = 0, fresh, mart_from_partials(fresh, "category")
+        sums, mart = fresh, mart_from_partials(fresh, "category")
     else:
-        version = state["version"] + 1
-        old_sums = spark.read.parquet(f"{state_dir}/sums/v={state['version']}")
-        old_mart = spark.read.parquet(f"{state_dir}/mart/v={state['version']}")
+        old_sums = spark.read.parquet(state["sums"])
+        old_mart = spark.read.parquet(state["mart"])
         touched = fresh.select(*KEYS)
         merged = old_sums.join(touched, KEYS, "left_semi").unionByName(fresh).groupBy(*KEYS).agg(
             *[F.sum(c).alias(c) for c in SUMS]
         )
         sums = old_sums.join(touched, KEYS, "left_anti").unionByName(merged)
         mart = old_mart.join(touched, KEYS, "left_anti").unionByName(mart_from_partials(merged, "category"))
-    write_table(sums, f"{state_dir}/sums/v={version}")
-    write_table(mart, f"{state_dir}/mart/v={version}", order_by=KEYS)
-    mark = until if until is not None else processed + dt.timedelta(microseconds=1)
-    write_json(spark, f"{state_dir}/state.json", {"version": version, "processed_until": mark.isoformat()})
-    return spark.read.parquet(f"{state_dir}/mart/v={version}")
+    write_table(sums, f"{attempt}/sums")
+    write_table(mart, f"{attempt}/mart", order_by=KEYS)
+    if until is not None:
+        mark = until
+    elif processed is not None:
+        mark = processed + dt.timedelta(microseconds=1)
+    else:
+        mark = EARLIEST
+    write_json(spark, f"{state_dir}/state.json", {
+        "version": version, "processed_until": mark.isoformat(), "sums": f"{attempt}/sums", "mart": f"{attempt}/mart",
+    })
+    return spark.read.parquet(f"{attempt}/mart")
 
 
 def default_cutoff(raw: DataFrame) -> dt.datetime:

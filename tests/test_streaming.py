@@ -78,3 +78,22 @@ def test_incremental_refresh_in_three_runs(spark, odd_dir):
     incremental.refresh_category_daily(spark, raw, state, until=dt.datetime(2024, 5, 1))
     mart = incremental.refresh_category_daily(spark, raw, state)
     assert_same(mart, odd_dir, CATEGORY_DAILY_MART_SQL)
+
+
+def test_incremental_refresh_retried_after_a_stop(spark, odd_dir, monkeypatch):
+    raw = read_purchases(spark, odd_dir)
+    state = tempfile.mkdtemp(prefix="incremental-")
+    incremental.refresh_category_daily(spark, raw, state, until=dt.datetime(2024, 1, 1))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the state was saved")
+
+    # The second run writes its tables, then stops before naming them current.
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "write_json", stop)
+        try:
+            incremental.refresh_category_daily(spark, raw, state)
+        except RuntimeError:
+            pass
+    mart = incremental.refresh_category_daily(spark, raw, state)
+    assert_same(mart, odd_dir, CATEGORY_DAILY_MART_SQL)
