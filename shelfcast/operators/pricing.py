@@ -202,6 +202,57 @@ def linear_demand(scenarios: DataFrame, params: LinearDemand = LinearDemand()) -
     return scenarios.select("scenario_id", F.greatest(demand, F.lit(0.0)).alias("demand"))
 
 
+def product_best_price(scenarios: DataFrame, train: DataFrame, elasticity: DataFrame, stats: DataFrame,
+                       product_fits: DataFrame, grid: PriceGrid = DEFAULT_GRID, econ: Economics = DEFAULT_ECONOMICS,
+                       rules: ContextRules = DEFAULT_CONTEXT) -> DataFrame:
+    """Best grid price per scenario with the curve bent by the scenario's own product.
+
+    The demand level is the context's (category and weekday) as in ``best_price``;
+    the price response uses the product's fitted elasticity around the product's
+    median price when ``product_fits`` (``fit_elasticity`` per product with
+    ``flag_fitted``) has a usable fit for it, and the category's otherwise.
+    Products differ, so there is no shared curve per context: each scenario
+    scores the grid inside its own row (``transform`` over the array of grid
+    levels) and keeps the most profitable level, ties to the lowest price.
+    """
+    raw = context_raw_demand(scenarios.select("category", "day_of_week").distinct(), train)
+    ctx = with_elasticity(raw, elasticity, stats, rules).select(
+        "category", "day_of_week", "raw_demand", "el_median", "el_beta"
+    )
+    own = product_fits.filter(F.col("fitted")).select(
+        "product_id", "category", F.col("median_price").alias("_own_median"),
+        F.col("demand_elasticity").alias("_own_beta"),
+    )
+    rows = (
+        scenarios.select("scenario_id", "product_id", "category", "day_of_week", "inventory")
+        .join(ctx, ["category", "day_of_week"])
+        .join(own, ["product_id", "category"], "left")
+    )
+    median = F.when(F.col("_own_beta").isNotNull(), F.col("_own_median")).otherwise(F.col("el_median"))
+    beta = F.coalesce(F.col("_own_beta"), F.col("el_beta"))
+    # The grid comes from its parameters, so its levels are one literal array.
+    levels = F.array(*[
+        F.struct(F.lit(i).alias("price_idx"), grid_price(F.lit(i), grid.low, grid.step).alias("price"))
+        for i in range(grid.levels)
+    ])
+    stock = F.col("inventory")
+
+    def score(level: Column) -> Column:
+        demand = calibrated(F.col("raw_demand"), level["price"], median, beta, rules)
+        sales = units_sold(demand, stock)
+        profit = day_profit(level["price"], demand, sales, stock.cast("double"), econ)
+        return F.struct(
+            (-profit).alias("neg_profit"), level["price_idx"].alias("price_idx"), level["price"].alias("price"),
+            demand.alias("demand"), sales.alias("sales"), profit.alias("profit"),
+            F.col("_own_beta").isNotNull().alias("own_elasticity"),
+        )
+
+    best = F.array_min(F.transform(levels, score))
+    return rows.select("scenario_id", "product_id", best.alias("b")).select(
+        "scenario_id", "product_id", "b.price_idx", "b.price", "b.demand", "b.sales", "b.profit", "b.own_elasticity"
+    )
+
+
 def rule_prices(categories: DataFrame, stats: DataFrame, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """Fixed price rules per category: low, mid and high grid levels and the snapped median."""
     mid = grid.levels // 2

@@ -107,6 +107,7 @@ def fit_elasticity(
     demand: str = "demand",
     rules: ContextRules = DEFAULT_CONTEXT,
     daily_keys: bool = False,
+    flag_fitted: bool = False,
 ) -> DataFrame:
     """Log-log slope of demand on price per key, clipped, with guarded fallbacks.
 
@@ -117,6 +118,8 @@ def fit_elasticity(
     product-daily mart): a group is then bounded by the number of days, and
     the median is taken inside the same aggregation. Otherwise (a category of
     a store panel grows with the stores) it comes from ``exact_quantiles``.
+    ``flag_fitted`` adds ``fitted``: whether the slope is the key's own fit
+    rather than the default.
     """
     valid = (F.col(price) > 0) & (F.col(demand) >= 0)
     x = F.when(valid, F.log1p(price))
@@ -127,17 +130,20 @@ def fit_elasticity(
     sx = F.stddev_samp("_x")
     fitted = F.least(F.greatest(F.regr_slope("_y", "_x"), F.lit(rules.elasticity_low)), F.lit(rules.elasticity_high))
     ok = (n_valid >= rules.min_elasticity_rows) & sx.isNotNull() & (sx > rules.min_std)
+    flag = [ok.alias("fitted")] if flag_fitted else []
     if daily_keys:
         return masked.groupBy(*keys).agg(
             n_valid.alias("days"),
             F.coalesce(F.median("_p"), F.lit(1.0)).alias("median_price"),
             F.coalesce(F.avg("_d"), F.lit(1.0)).alias("mean_demand"),
             F.when(ok, fitted).otherwise(F.lit(rules.default_elasticity)).cast("double").alias("demand_elasticity"),
+            *flag,
         )
     fits = masked.groupBy(*keys).agg(
         n_valid.alias("days"),
         F.coalesce(F.avg("_d"), F.lit(1.0)).alias("mean_demand"),
         F.when(ok, fitted).otherwise(F.lit(rules.default_elasticity)).cast("double").alias("demand_elasticity"),
+        *flag,
     )
     medians = exact_quantiles(masked, keys, "_p", {"_median": 0.5}).select(
         *[F.col(k).alias(f"_m_{k}") for k in keys], "_median"
@@ -145,5 +151,5 @@ def fit_elasticity(
     on = [fits[k].eqNullSafe(medians[f"_m_{k}"]) for k in keys]
     return fits.join(medians, on, "left").select(
         *[fits[k] for k in keys], "days", F.coalesce(F.col("_median"), F.lit(1.0)).alias("median_price"),
-        "mean_demand", "demand_elasticity",
+        "mean_demand", "demand_elasticity", *(["fitted"] if flag_fitted else []),
     )

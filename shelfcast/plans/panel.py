@@ -404,9 +404,12 @@ PANEL_CATEGORIES = [
 ]
 FEATURE_MATRIX_SQL = feature_matrix_sql(PANEL_CATEGORIES)
 
+# Views of the product-daily mart built from the raw log, for SQL over products.
+PRODUCT_DAILY_VIEWS = [("clean", CLEAN_PURCHASES_SQL), ("product_daily", PRODUCT_DAILY_FROM_CLEAN_SQL)]
+
 # Reference SQL (DuckDB): elasticity per product over the product-daily mart.
 PRODUCT_ELASTICITY_SQL = with_views(
-    [("clean", CLEAN_PURCHASES_SQL), ("product_daily", PRODUCT_DAILY_FROM_CLEAN_SQL)],
+    PRODUCT_DAILY_VIEWS,
     """
 SELECT product_id, category, count(x) AS days, coalesce(median(p), 1.0) AS median_price,
   coalesce(avg(d), 1.0) AS mean_demand,

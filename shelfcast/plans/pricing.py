@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import with_views
 from shelfcast.operators import ledger, panel, pricing, stats
-from shelfcast.plans.panel import _FITTED, calibrated_sql, conformed, fitted, train_rows
+from shelfcast.plans.ingest import product_daily_mart
+from shelfcast.plans.panel import (
+    _FITTED, PRODUCT_DAILY_VIEWS, calibrated_sql, conformed, fitted, train_rows,
+)
 from shelfcast.session import new_run_folder
 from shelfcast.sources.storage import write_json, write_table
 from shelfcast.sources.tables import read_price_plans, read_scenarios
@@ -55,6 +58,14 @@ def best_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.best_price(read_scenarios(spark, data_dir), *_fits(spark, data_dir))
 
 
+def product_best_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best grid price of every scenario, with the product's own price response where it was fitted."""
+    train, elasticity, cat_stats = _fits(spark, data_dir)
+    own = fitted(stats.fit_elasticity(product_daily_mart(spark, data_dir), ["product_id", "category"],
+                                      price="avg_price", daily_keys=True, flag_fitted=True), "product_elasticity")
+    return pricing.product_best_price(read_scenarios(spark, data_dir), train, elasticity, cat_stats, own)
+
+
 def rule_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, cat_stats = _fits(spark, data_dir)
     return pricing.rule_prices(read_scenarios(spark, data_dir), cat_stats)
@@ -230,6 +241,36 @@ SELECT scenario_id, price_idx, price, demand, sales, profit FROM (
 """,
 )
 
+# Reference SQL (DuckDB): best grid price per scenario; product elasticity where the product's fit is usable.
+PRODUCT_BEST_PRICE_SQL = with_views(
+    _SCENARIO_CONTEXT + PRODUCT_DAILY_VIEWS + [
+        ("product_fit", """
+SELECT product_id, category, coalesce(median(p), 1.0) AS median_price, least(greatest(regr_slope(y, x), -1.5), 0.05) AS beta
+FROM (
+  SELECT product_id, category,
+    CASE WHEN avg_price > 0 AND demand >= 0 THEN ln(1 + avg_price) END AS x,
+    CASE WHEN avg_price > 0 AND demand >= 0 THEN ln(1 + demand) END AS y,
+    CASE WHEN avg_price > 0 AND demand >= 0 THEN avg_price END AS p
+  FROM product_daily
+) GROUP BY product_id, category
+HAVING count(x) >= 10 AND coalesce(stddev_samp(x) > 1e-6, false)
+"""),
+        ("c", "SELECT s.scenario_id, s.product_id, s.inventory, g.price_idx, g.price, "
+              + calibrated_sql("ctx.raw", "g.price", "CASE WHEN o.beta IS NOT NULL THEN o.median_price ELSE ctx.el_median END",
+                               "coalesce(o.beta, ctx.el_beta)")
+              + " AS demand, o.beta IS NOT NULL AS own_elasticity "
+              "FROM pricing_scenarios s JOIN ctx USING (category, day_of_week) "
+              "LEFT JOIN product_fit o ON o.product_id = s.product_id AND o.category = s.category CROSS JOIN grid g"),
+        ("cs", f"SELECT *, {_sales_sql('demand', 'inventory')} AS sales FROM c"),
+        ("cp", f"SELECT *, {_profit_sql('price', 'demand', 'sales', 'inventory')} AS profit FROM cs"),
+    ],
+    """
+SELECT scenario_id, product_id, price_idx, price, demand, sales, profit, own_elasticity FROM (
+  SELECT *, row_number() OVER (PARTITION BY scenario_id ORDER BY profit DESC, price_idx) AS rn FROM cp
+) WHERE rn = 1
+""",
+)
+
 MONOTONICITY_AUDIT_SQL = with_views(
     _FITTED + [
         ("probe", "SELECT CAST(range AS INTEGER) AS price_idx, CASE WHEN range = 14 THEN 975.0 "

@@ -12,6 +12,7 @@ CASES = [
     (jobs.what_if_margin, jobs.WHAT_IF_MARGIN_SQL),
     (jobs.unit_economics, jobs.UNIT_ECONOMICS_SQL),
     (jobs.best_price, jobs.BEST_PRICE_SQL),
+    (jobs.product_best_price, jobs.PRODUCT_BEST_PRICE_SQL),
     (jobs.monotonicity_audit, jobs.MONOTONICITY_AUDIT_SQL),
     (jobs.linear_demand, jobs.LINEAR_DEMAND_SQL),
     (jobs.rule_prices, jobs.RULE_PRICES_SQL),
@@ -110,3 +111,35 @@ def test_pricing_benchmark_writes_results(spark, sf_mid):
     sections = {r["section"] for r in out.select("section").distinct().collect()}
     assert sections == {"pricing", "curve"}
     assert out.columns == jobs.RESULT_COLUMNS
+
+
+def test_product_best_price_uses_own_fit_only_where_usable(spark):
+    # Made-up statistics and fits: sku-a has a usable fit, sku-b's fit is not usable
+    # and sku-c has none, so both fall back to the category's elasticity.
+    train = spark.createDataFrame(
+        [("Books", d, 40.0) for d in range(7)], "category string, day_of_week int, demand double")
+    elasticity = spark.createDataFrame([("Books", 100.0, 40.0, -0.2)],
+                                       "category string, median_price double, mean_demand double, "
+                                       "demand_elasticity double")
+    stats = spark.createDataFrame([("Books", 7, 100.0, 0.1, 2.0, 40.0), (None, 7, 100.0, 0.1, 2.0, 40.0)],
+                                  "category string, rows long, median_price double, mean_discount_rate double, "
+                                  "mean_transaction_count double, mean_demand double")
+    fits = spark.createDataFrame([("sku-a", "Books", 30, 300.0, 5.0, -1.5, True),
+                                  ("sku-b", "Books", 3, 300.0, 5.0, -0.35, False)],
+                                 "product_id string, category string, days long, median_price double, "
+                                 "mean_demand double, demand_elasticity double, fitted boolean")
+    scenarios = spark.createDataFrame([(1, "sku-a", "Books", 2, 100), (2, "sku-b", "Books", 2, 100),
+                                       (3, "sku-c", "Books", 2, 100)],
+                                      "scenario_id long, product_id string, category string, day_of_week int, "
+                                      "inventory long")
+    got = {r["scenario_id"]: r for r in pricing.product_best_price(scenarios, train, elasticity, stats, fits).collect()}
+    assert got[1]["own_elasticity"] and not got[2]["own_elasticity"] and not got[3]["own_elasticity"]
+    assert got[2]["price"] == got[3]["price"] and got[2]["profit"] == pytest.approx(got[3]["profit"])
+
+    def bent(price, median, beta):
+        return 40.0 * min(max((max(price, 1.0) / median) ** beta, 0.25), 2.5) ** 0.55
+
+    assert got[1]["demand"] == pytest.approx(bent(got[1]["price"], 300.0, -1.5))
+    assert got[3]["demand"] == pytest.approx(bent(got[3]["price"], 100.0, -0.2))
+    grid = pricing.price_grid(spark).collect()
+    assert len(grid) == 39 and all(0 <= got[i]["price_idx"] <= 38 for i in got)
