@@ -237,20 +237,26 @@ def product_best_price(scenarios: DataFrame, train: DataFrame, elasticity: DataF
     ])
     stock = F.col("inventory")
 
+    # Demand is computed once per level; scoring then reads it as a field, so the
+    # demand formula is not repeated inside every profit term.
+    curve = F.transform(levels, lambda level: F.struct(
+        level["price_idx"].alias("price_idx"), level["price"].alias("price"),
+        calibrated(F.col("raw_demand"), level["price"], median, beta, rules).alias("demand"),
+    ))
+
     def score(level: Column) -> Column:
-        demand = calibrated(F.col("raw_demand"), level["price"], median, beta, rules)
-        sales = units_sold(demand, stock)
-        profit = day_profit(level["price"], demand, sales, stock.cast("double"), econ)
+        sales = units_sold(level["demand"], stock)
+        profit = day_profit(level["price"], level["demand"], sales, stock.cast("double"), econ)
         return F.struct(
             (-profit).alias("neg_profit"), level["price_idx"].alias("price_idx"), level["price"].alias("price"),
-            demand.alias("demand"), sales.alias("sales"), profit.alias("profit"),
-            F.col("_own_beta").isNotNull().alias("own_elasticity"),
+            level["demand"].alias("demand"), sales.alias("sales"), profit.alias("profit"),
         )
 
-    best = F.array_min(F.transform(levels, score))
-    return rows.select("scenario_id", "product_id", best.alias("b")).select(
-        "scenario_id", "product_id", "b.price_idx", "b.price", "b.demand", "b.sales", "b.profit", "b.own_elasticity"
-    )
+    best = F.array_min(F.transform("_curve", score))
+    return rows.select("scenario_id", "product_id", "inventory", curve.alias("_curve"),
+                       F.col("_own_beta").isNotNull().alias("own_elasticity")).select(
+        "scenario_id", "product_id", best.alias("b"), "own_elasticity"
+    ).select("scenario_id", "product_id", "b.price_idx", "b.price", "b.demand", "b.sales", "b.profit", "own_elasticity")
 
 
 def rule_prices(categories: DataFrame, stats: DataFrame, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
