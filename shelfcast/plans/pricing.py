@@ -12,7 +12,7 @@ from shelfcast.functions.sql import with_views
 from shelfcast.operators import ledger, panel, pricing, stats
 from shelfcast.plans.ingest import product_daily_mart
 from shelfcast.plans.panel import (
-    _FITTED, PRODUCT_DAILY_VIEWS, calibrated_sql, conformed, fitted, train_rows,
+    _FITTED, PRODUCT_DAILY_VIEWS, calibrated_sql, conformed, train_rows,
 )
 from shelfcast.session import new_run_folder
 from shelfcast.sources.storage import write_json, write_table
@@ -20,9 +20,13 @@ from shelfcast.sources.tables import read_price_plans, read_scenarios
 
 
 def _fits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training rows, category elasticities and statistics.
+
+    The fits stay lazy: each pricing query uses them in one plan, where Spark
+    reuses their exchanges, so writing them first would only add jobs.
+    """
     train = train_rows(spark, data_dir)
-    elasticity = fitted(stats.fit_elasticity(train, ["category"]), "elasticity")
-    return train, elasticity, fitted(stats.category_stats(train), "category_stats")
+    return train, stats.fit_elasticity(train, ["category"]), stats.category_stats(train)
 
 
 def snap_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +65,8 @@ def best_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_best_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best grid price of every scenario, with the product's own price response where it was fitted."""
     train, elasticity, cat_stats = _fits(spark, data_dir)
-    own = fitted(stats.fit_elasticity(product_daily_mart(spark, data_dir), ["product_id", "category"],
-                                      price="avg_price", daily_keys=True, flag_fitted=True), "product_elasticity")
+    own = stats.fit_elasticity(product_daily_mart(spark, data_dir), ["product_id", "category"],
+                               price="avg_price", daily_keys=True, flag_fitted=True)
     return pricing.product_best_price(read_scenarios(spark, data_dir), train, elasticity, cat_stats, own)
 
 
