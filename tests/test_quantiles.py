@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,22 @@ def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([("a", None)], "g string, v double")
     assert exact_quantiles(df, [], "v", {"med": 0.5}).count() == 0
     assert exact_quantiles(df, ["g"], "v", {"med": 0.5}).count() == 0
+
+
+def test_random_inputs_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    for trial in range(6):
+        n = int(rng.integers(1, 400))
+        groups = rng.choice(["a", "b", "c"], size=n, p=[0.7, 0.2, 0.1])
+        values = np.round(rng.normal(0, 10, size=n), int(rng.integers(0, 3)))
+        rows = [(str(g), None if rng.random() < 0.05 else float(v)) for g, v in zip(groups, values)]
+        df = spark.createDataFrame(rows, "g string, v double")
+        parts = int(rng.integers(1, 12))
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, parts).collect()}
+        for g in set(groups):
+            vals = np.array([v for k, v in rows if k == g and v is not None])
+            if len(vals) == 0:
+                assert g not in got
+                continue
+            for name, p in PROBS.items():
+                assert got[g][name] == pytest.approx(np.percentile(vals, p * 100), rel=1e-9, abs=1e-9), (trial, g, name)
