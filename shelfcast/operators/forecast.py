@@ -141,6 +141,12 @@ def month_index(rows: DataFrame) -> DataFrame:
     return months.withColumn("month_no", F.row_number().over(Window.orderBy("month")))
 
 
+def _fold_range(first: Column, last: Column) -> Column:
+    """Fold numbers first..last as an array; empty when first > last or either is NULL."""
+    return F.when(first <= last, F.sequence(first.cast("int"), last.cast("int"))).otherwise(
+        F.array().cast("array<int>"))
+
+
 def walk_forward_folds(rows: DataFrame, n_folds: int = 4, min_train: int = 20, min_test: int = 5) -> DataFrame:
     """Expanding monthly folds: fold f trains on the first m0 + f months and tests on the next.
 
@@ -152,10 +158,12 @@ def walk_forward_folds(rows: DataFrame, n_folds: int = 4, min_train: int = 20, m
     total = months.agg(F.count(F.lit(1)).alias("m"))
     k = F.greatest(F.lit(1), F.least(F.lit(n_folds), F.col("m") - 1))
     params = total.select(k.alias("k"), F.greatest(F.lit(2), F.floor(F.col("m") / (k + 1))).cast("int").alias("m0"))
-    folds = rows.sparkSession.range(n_folds).select(F.col("id").cast("int").alias("fold"))
-    folds = folds.withColumns(scalar_columns(params)).filter(F.col("fold") < F.col("k"))
+    # A month belongs to every fold whose test month is at or after it: folds
+    # max(0, month_no - m0 - 1) .. k - 1, generated per month instead of joined.
+    p = scalar_columns(params)
+    member_of = _fold_range(F.greatest(F.lit(0), F.col("month_no") - p["m0"] - 1), p["k"] - 1)
     last_train = F.col("m0") + F.col("fold")
-    per_fold = folds.join(F.broadcast(months), F.col("month_no") <= last_train + 1).groupBy("fold", "m0").agg(
+    per_fold = months.select("*", F.explode(member_of).alias("fold"), p["m0"].alias("m0")).groupBy("fold", "m0").agg(
         F.sum(F.when(F.col("month_no") <= last_train, F.col("month_rows")).otherwise(0)).alias("train_rows"),
         F.sum(F.when(F.col("month_no") == last_train + 1, F.col("month_rows")).otherwise(0)).alias("test_rows"),
         F.max(F.when(F.col("month_no") == last_train + 1, F.col("month"))).alias("test_month"),
@@ -173,9 +181,14 @@ def fold_rows(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """
     months = month_index(rows).select("month", "month_no")
     numbered = rows.withColumn("month", F.trunc("day", "month")).join(F.broadcast(months), "month")
+    # The folds a row belongs to are a range (its month must not lie after the
+    # fold's test month): generate it per row, then keep only listed folds.
+    span = scalar_columns(folds.agg(F.min("fold").alias("first"), F.max("fold").alias("last"),
+                                    F.max("m0").alias("m0")))
+    member_of = _fold_range(F.greatest(span["first"], F.col("month_no") - span["m0"] - 1), span["last"])
     last_train = F.col("m0") + F.col("fold")
-    joined = numbered.join(
-        F.broadcast(folds.select("fold", "m0")), F.col("month_no") <= last_train + 1, "inner"
+    joined = numbered.select("*", F.explode(member_of).alias("fold")).join(
+        F.broadcast(folds.select("fold", "m0")), "fold"
     )
     return joined.withColumn(
         "split", F.when(F.col("month_no") <= last_train, F.lit("train")).otherwise(F.lit("test"))

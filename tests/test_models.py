@@ -1,10 +1,12 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
 from shelfcast.operators import features, forecast, models
-from shelfcast.plans import modeling, panel
+from shelfcast.plans import forecasting, modeling, panel
 
 FAST = BoostingSettings(max_iter=8, step_size=0.3)
 
@@ -65,3 +67,13 @@ def test_feature_importance_ranks(spark, sf_small):
     assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1)) and len(ranked) <= 10
     values = [r["importance"] for r in ranked]
     assert values == sorted(values, reverse=True) and all(v >= 0 for v in values)
+
+
+def test_walk_forward_backtest_scores_every_fold(spark, sf_mid):
+    result = {r["fold"]: r for r in modeling.walk_forward_backtest(spark, sf_mid).collect()}
+    folds = {r["fold"]: r for r in forecasting.walk_forward_folds(spark, sf_mid).collect()}
+    assert folds and set(result) == set(folds) | {None}
+    for f, fold in folds.items():
+        assert result[f]["n"] == fold["test_rows"]
+        assert math.isfinite(result[f]["r2"]) and math.isfinite(result[f]["wmape"])
+    assert result[None]["n"] == sum(fold["test_rows"] for fold in folds.values())
