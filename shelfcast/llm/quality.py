@@ -23,7 +23,10 @@ import math
 import operator
 import re
 import zlib
+from array import array
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,12 +36,13 @@ from pyspark.sql import functions as F
 from shelfcast.sources.tables import read_table
 
 #: Most rated documents of one grade that a fit uses.
-SAMPLE_ROWS = 4_000
+SAMPLE_ROWS = 3_000
 #: Hashed feature slots (weights of the model).
 SLOTS = 1 << 18
 #: Documents are selected when P(grade = good) is at least this.
 KEEP_PROBABILITY = 0.5
 GRADES = 3
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Words longer than this share one feature, so that a text without spaces stays cheap.
 LONG_WORD = 64
 #: Scores of words kept by a scoring task; the table starts anew when full.
@@ -49,7 +53,7 @@ def word_features(word: str) -> list[int]:
     """Slots of one lower-case word: itself, its first four letters, its last three characters and its shape."""
     if len(word) > LONG_WORD:
         return [zlib.crc32(b"long word") % SLOTS]
-    shape = re.sub(r"[^\W\d_]+", "a", word)
+    shape = LETTERS.sub("a", word)
     parts = (f"w {word}", f"p {word[:4]}", f"e {word[-3:]}", f"s {shape[:8]}")
     return [zlib.crc32(part.encode("utf-8", "surrogatepass")) % SLOTS for part in parts]
 
@@ -84,80 +88,95 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(texts: list[set[str]], grades: np.ndarray, steps: int = 80, rate: float = 0.3,
-                penalty: float = 1e-3, least_texts: int = 5) -> OrdinalModel:
-    """Fit to the words of each text, by proximal gradient steps on the mean negative log-likelihood plus ``penalty`` times the sum of weights.
+def fit_ordinal(texts: Collection[Collection[str]], grades: np.ndarray, steps: int = 400, rate: float = 0.3,
+                penalty: float = 1e-3) -> OrdinalModel:
+    """Fit to the distinct words of each text, by proximal gradient steps on the mean negative log-likelihood.
 
     Weights are never positive: a feature can only lower the grade, so a short
-    text isn't marked down for what it lacks. The penalty keeps at zero every
-    weight that doesn't tell grades apart, so the many neutral words of a long
-    text don't drown a few telling ones.
-    Features seen in fewer than ``least_texts`` texts aren't fitted. Without
-    rated texts the weights stay zero and the thresholds alone carry the prior.
+    text isn't marked down for what it lacks. The penalty on their sum keeps at
+    zero every weight that doesn't tell grades apart, so the many neutral words
+    of a long text don't drown a few telling ones. Features whose weight would
+    not leave zero in the first step are left out. Without rated texts the
+    weights stay zero.
     """
-    weights, cuts = np.zeros(SLOTS), np.arange(GRADES - 1) - (GRADES - 2) / 2
+    shares = [(np.count_nonzero(grades > k) + 1) / (len(grades) + 2) for k in range(GRADES - 1)]
+    cuts = np.array([math.log((1 - share) / share) for share in shares])
     vocabulary: dict[str, int] = {}
-    words, ends = [], [0]
+    words, ends = array("l"), [0]
     for text in texts:
-        words.extend(vocabulary.setdefault(w, len(vocabulary)) for w in sorted(text))
+        words.extend(vocabulary.setdefault(w, len(vocabulary)) for w in text)
         ends.append(len(words))
     if not words:
-        return OrdinalModel({}, tuple(cuts))
-    word = np.array(words, dtype=np.int64)
+        return OrdinalModel({}, tuple(map(float, cuts)))
+    word = np.frombuffer(words, dtype=np.int64)
     doc = np.repeat(np.arange(len(texts)), np.diff(ends))
     features = [word_features(w) for w in vocabulary]
-    slot = np.array([s for f in features for s in f], dtype=np.int64)
+    slot = np.fromiter(chain.from_iterable(features), dtype=np.int64)
     owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    uses = np.bincount(word, minlength=len(features))
-    fitted = np.bincount(slot, uses[owner], minlength=SLOTS)[slot] >= least_texts
-    slot, owner = slot[fitted], owner[fitted]
-    active = np.bincount(owner, minlength=len(features))[word] > 0
-    word, doc = word[active], doc[active]
-
-    rows = np.arange(len(texts))
-    steepness = np.full(SLOTS, 1e-12)
+
+    by_score, _ = _slopes(np.zeros(len(texts)), cuts, grades)
+    by_word = np.bincount(word, by_score[doc], minlength=len(features))
+    telling = np.bincount(slot, by_word[owner], minlength=SLOTS) > penalty
+    uses = np.bincount(owner, telling[slot], minlength=len(features)).astype(np.int64)
+    slot = slot[telling[slot]]
+    # From words to distinct (text, slot) pairs: a text has a feature or hasn't, however many words show it.
+    first = np.cumsum(uses) - uses
+    count = uses[word]
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    pairs = np.unique(np.repeat(doc, count) * SLOTS + slot[np.repeat(first[word], count) + nth])
+    doc, slot = pairs // SLOTS, pairs % SLOTS
+
+    weights, steepness = np.zeros(SLOTS), np.full(SLOTS, 1e-12)
     for _ in range(steps):
-        per_word = np.bincount(owner, weights[slot], minlength=len(features))
-        score = np.bincount(doc, per_word[word], minlength=len(texts))
-        # Grade g lies between cut g-1 and cut g: P = above[g] - above[g+1], padded with 1 and 0 at the ends.
-        above = np.column_stack([np.ones(len(texts)), _sigmoid(score[:, None] - cuts), np.zeros(len(texts))])
-        high, low = above[rows, grades], above[rows, grades + 1]
-        chance = np.maximum(high - low, 1e-9)
-        by_high, by_low = high * (1 - high) / chance / len(texts), low * (1 - low) / chance / len(texts)
-        by_word = np.bincount(word, (by_low - by_high)[doc], minlength=len(features))
-        gradient = np.bincount(slot, by_word[owner], minlength=SLOTS)
+        by_score, by_cut = _slopes(np.bincount(doc, weights[slot], minlength=len(texts)), cuts, grades)
+        gradient = np.bincount(slot, by_score[doc], minlength=SLOTS)
         steepness += gradient**2
-        pace = rate / np.sqrt(steepness)
-        moved = weights - pace * gradient
-        weights = np.minimum(moved + pace * penalty, 0)
-        by_cut = [by_high[grades == k + 1].sum() - by_low[grades == k].sum() for k in range(GRADES - 1)]
-        cuts = np.maximum.accumulate(cuts - 2.0 * np.array(by_cut))
+        weights = np.minimum(weights - rate / np.sqrt(steepness) * (gradient - penalty), 0)
+        cuts = np.maximum.accumulate(cuts - 2.0 * by_cut)
     return OrdinalModel({int(k): float(weights[k]) for k in np.flatnonzero(weights)}, tuple(map(float, cuts)))
 
 
-class WordScores(dict):
-    """Score of each word, computed when first asked for."""
+def _slopes(score: np.ndarray, cuts: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient of the mean negative log-likelihood by each text's score and by each cut."""
+    # Grade g lies between cut g-1 and cut g: P = above[g] - above[g+1], padded with 1 and 0 at the ends.
+    above = np.column_stack([np.ones(len(score)), _sigmoid(score[:, None] - cuts), np.zeros(len(score))])
+    rows = np.arange(len(score))
+    high, low = above[rows, grades], above[rows, grades + 1]
+    chance = np.maximum(high - low, 1e-9) * len(score)
+    by_high, by_low = high * (1 - high) / chance, low * (1 - low) / chance
+    by_cut = [by_high[grades == k + 1].sum() - by_low[grades == k].sum() for k in range(len(cuts))]
+    return by_low - by_high, np.array(by_cut)
+
+
+class WeightedSlots(dict):
+    """The slots of each word that have a weight, looked up when first asked for."""
 
     def __init__(self, weights: dict[int, float]):
         super().__init__()
         self.weights = weights
 
-    def __missing__(self, word: str) -> float:
+    def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        score = self[word] = math.fsum(self.weights.get(slot, 0.0) for slot in word_features(word))
-        return score
+        slots = self[word] = tuple(slot for slot in word_features(word) if slot in self.weights)
+        return slots
+
+    def score(self, text: str | None) -> float:
+        """Sum of the weights of all features that a text has, the same in any order of its words."""
+        slots = set(chain.from_iterable(map(self.__getitem__, text_words(text))))
+        return math.fsum(map(self.weights.__getitem__, slots))
 
 
 def rating(model: OrdinalModel, text: Column) -> Column:
     """``struct(expected_grade, tail_probability)`` of a text column."""
-    scores = WordScores(model.weights)
+    weights = model.weights
 
     @F.pandas_udf("expected_grade double, tail_probability double")
-    def rate(texts: pd.Series) -> pd.DataFrame:
-        total = np.array([math.fsum(map(scores.__getitem__, text_words(t))) for t in texts], dtype=float)
-        tails = model.tail_probabilities(total)
-        return pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, -1]})
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        slots = WeightedSlots(weights)
+        for texts in batches:
+            tails = model.tail_probabilities(np.array([slots.score(t) for t in texts], dtype=float))
+            yield pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, -1]})
 
     return rate(text)
 
@@ -180,7 +199,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     # The sample is bounded by sample_rows for each of three grades, so it can be sent to every task.
     rated = documents.join(F.broadcast(graded.filter(draw < share)), "doc_id")
     sample = rated.select("doc_id", "grade", words("text").alias("words")).toPandas().sort_values(["doc_id", "grade"])
-    return fit_ordinal([set(w) for w in sample["words"]], sample["grade"].to_numpy(dtype=np.int64))
+    return fit_ordinal(sample["words"], sample["grade"].to_numpy(dtype=np.int64))
 
 
 def grade_documents(documents: DataFrame, model: OrdinalModel) -> DataFrame:
