@@ -23,8 +23,7 @@ import math
 import operator
 import re
 import zlib
-from array import array
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -88,9 +87,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(texts: Collection[Collection[str]], grades: np.ndarray, steps: int = 400, rate: float = 0.3,
+def fit_ordinal(slot: np.ndarray, lengths: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.3,
                 penalty: float = 1e-3) -> OrdinalModel:
-    """Fit to the distinct words of each text, by proximal gradient steps on the mean negative log-likelihood.
+    """Fit to the slots of all texts in a row, ``lengths[i]`` of them for text ``i``, by proximal gradient steps on the mean negative log-likelihood.
 
     Weights are never positive: a feature can only lower the grade, so a short
     text isn't marked down for what it lacks. The penalty on their sum keeps at
@@ -101,39 +100,22 @@ def fit_ordinal(texts: Collection[Collection[str]], grades: np.ndarray, steps: i
     """
     shares = [(np.count_nonzero(grades > k) + 1) / (len(grades) + 2) for k in range(GRADES - 1)]
     cuts = np.array([math.log((1 - share) / share) for share in shares])
-    vocabulary: dict[str, int] = {}
-    words, ends = array("l"), [0]
-    for text in texts:
-        words.extend(vocabulary.setdefault(w, len(vocabulary)) for w in text)
-        ends.append(len(words))
-    if not words:
+    if not len(slot):
         return OrdinalModel({}, tuple(map(float, cuts)))
-    word = np.frombuffer(words, dtype=np.int64)
-    doc = np.repeat(np.arange(len(texts)), np.diff(ends))
-    features = [word_features(w) for w in vocabulary]
-    slot = np.fromiter(chain.from_iterable(features), dtype=np.int64)
-    owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-
-    by_score, _ = _slopes(np.zeros(len(texts)), cuts, grades)
-    by_word = np.bincount(word, by_score[doc], minlength=len(features))
-    telling = np.bincount(slot, by_word[owner], minlength=SLOTS) > penalty
-    uses = np.bincount(owner, telling[slot], minlength=len(features)).astype(np.int64)
-    slot = slot[telling[slot]]
-    # From words to distinct (text, slot) pairs: a text has a feature or hasn't, however many words show it.
-    first = np.cumsum(uses) - uses
-    count = uses[word]
-    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    pairs = np.unique(np.repeat(doc, count) * SLOTS + slot[np.repeat(first[word], count) + nth])
-    doc, slot = pairs // SLOTS, pairs % SLOTS
-
-    weights, steepness = np.zeros(SLOTS), np.full(SLOTS, 1e-12)
+    doc = np.repeat(np.arange(len(grades), dtype=np.int32), lengths)
+    by_score, _ = _slopes(np.zeros(len(grades)), cuts, grades)
+    telling = np.flatnonzero(np.bincount(slot, by_score[doc], minlength=SLOTS) > penalty)
+    used = np.isin(slot, telling)
+    feature, doc = np.searchsorted(telling, slot[used]), doc[used]
+
+    weights, steepness = np.zeros(len(telling)), np.full(len(telling), 1e-12)
     for _ in range(steps):
-        by_score, by_cut = _slopes(np.bincount(doc, weights[slot], minlength=len(texts)), cuts, grades)
-        gradient = np.bincount(slot, by_score[doc], minlength=SLOTS)
+        by_score, by_cut = _slopes(np.bincount(doc, weights[feature], minlength=len(grades)), cuts, grades)
+        gradient = np.bincount(feature, by_score[doc], minlength=len(telling))
         steepness += gradient**2
         weights = np.minimum(weights - rate / np.sqrt(steepness) * (gradient - penalty), 0)
         cuts = np.maximum.accumulate(cuts - 2.0 * by_cut)
-    return OrdinalModel({int(k): float(weights[k]) for k in np.flatnonzero(weights)}, tuple(map(float, cuts)))
+    return OrdinalModel({int(telling[k]): float(weights[k]) for k in np.flatnonzero(weights)}, tuple(map(float, cuts)))
 
 
 def _slopes(score: np.ndarray, cuts: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,23 +130,37 @@ def _slopes(score: np.ndarray, cuts: np.ndarray, grades: np.ndarray) -> tuple[np
     return by_low - by_high, np.array(by_cut)
 
 
-class WeightedSlots(dict):
-    """The slots of each word that have a weight, looked up when first asked for."""
+class WordSlots(dict):
+    """The slots of each word, looked up when first asked for; with ``weights``, only those that have one."""
 
-    def __init__(self, weights: dict[int, float]):
+    def __init__(self, weights: dict[int, float] | None = None):
         super().__init__()
         self.weights = weights
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        slots = self[word] = tuple(slot for slot in word_features(word) if slot in self.weights)
+        slots = self[word] = tuple(s for s in word_features(word) if self.weights is None or s in self.weights)
         return slots
 
+    def of_text(self, text: str | None) -> set[int]:
+        """Slots of all features that a text has, however many of its words show them."""
+        return set(chain.from_iterable(map(self.__getitem__, text_words(text))))
+
     def score(self, text: str | None) -> float:
-        """Sum of the weights of all features that a text has, the same in any order of its words."""
-        slots = set(chain.from_iterable(map(self.__getitem__, text_words(text))))
-        return math.fsum(map(self.weights.__getitem__, slots))
+        return math.fsum(map(self.weights.__getitem__, self.of_text(text)))
+
+
+def text_slots(text: Column) -> Column:
+    """Slots of all features of a text column."""
+
+    @F.pandas_udf("array<int>")
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        slots = WordSlots()
+        for texts in batches:
+            yield texts.map(lambda t: np.array(sorted(slots.of_text(t)), dtype=np.int32))
+
+    return found(text)
 
 
 def rating(model: OrdinalModel, text: Column) -> Column:
@@ -173,7 +169,7 @@ def rating(model: OrdinalModel, text: Column) -> Column:
 
     @F.pandas_udf("expected_grade double, tail_probability double")
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        slots = WeightedSlots(weights)
+        slots = WordSlots(weights)
         for texts in batches:
             tails = model.tail_probabilities(np.array([slots.score(t) for t in texts], dtype=float))
             yield pd.DataFrame({"expected_grade": tails.sum(axis=1), "tail_probability": tails[:, -1]})
@@ -195,11 +191,13 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     share = F.lit(0.0)
     for grade, count in counts.items():
         share = F.when(F.col("grade") == grade, min(1.0, sample_rows / count)).otherwise(share)
-    words = F.pandas_udf(lambda texts: texts.map(lambda t: sorted(text_words(t))), "array<string>")
     # The sample is bounded by sample_rows for each of three grades, so it can be sent to every task.
     rated = documents.join(F.broadcast(graded.filter(draw < share)), "doc_id")
-    sample = rated.select("doc_id", "grade", words("text").alias("words")).toPandas().sort_values(["doc_id", "grade"])
-    return fit_ordinal(sample["words"], sample["grade"].to_numpy(dtype=np.int64))
+    sample = rated.select("doc_id", "grade", text_slots(F.col("text")).alias("slots")).toArrow().sort_by(
+        [("doc_id", "ascending"), ("grade", "ascending")])
+    slots = sample.column("slots").combine_chunks()
+    return fit_ordinal(slots.flatten().to_numpy(), slots.value_lengths().to_numpy(),
+                       sample.column("grade").to_numpy().astype(np.int64))
 
 
 def grade_documents(documents: DataFrame, model: OrdinalModel) -> DataFrame:
