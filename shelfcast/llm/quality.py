@@ -88,13 +88,14 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(slot: np.ndarray, lengths: np.ndarray, grades: np.ndarray, steps: int = 400, rate: float = 0.3,
-                penalty: float = 1e-3) -> OrdinalModel:
+                least_evidence: float = 3.0) -> OrdinalModel:
     """Fit to the slots of all texts in a row, ``lengths[i]`` of them for text ``i``, by proximal gradient steps on the mean negative log-likelihood.
 
     Weights are never positive: a feature can only lower the grade, so a short
     text isn't marked down for what it lacks. The penalty on their sum keeps at
     zero every weight that doesn't tell grades apart, so the many neutral words
-    of a long text don't drown a few telling ones. Features whose weight would
+    of a long text don't drown a few telling ones; it amounts to the evidence of
+    ``least_evidence`` texts, so a feature of one or two texts counts for nothing. Features whose weight would
     not leave zero in the first step are left out. Without rated texts the
     weights stay zero.
     """
@@ -102,6 +103,7 @@ def fit_ordinal(slot: np.ndarray, lengths: np.ndarray, grades: np.ndarray, steps
     cuts = np.array([math.log((1 - share) / share) for share in shares])
     if not len(slot):
         return OrdinalModel({}, tuple(map(float, cuts)))
+    penalty = least_evidence / len(grades)
     doc = np.repeat(np.arange(len(grades), dtype=np.int32), lengths)
     by_score, _ = _slopes(np.zeros(len(grades)), cuts, grades)
     telling = np.flatnonzero(np.bincount(slot, by_score[doc], minlength=SLOTS) > penalty)

@@ -90,7 +90,8 @@ def trie_links(turned: np.ndarray, bucket: np.ndarray, max_bits: int = MAX_BITS)
     leaves = []
     for bit in range(63, -1, -1):
         a, a_end, b, b_end, differ = pairs
-        pairs = pairs[:, (a_end > a) & (b_end > b) & (differ <= max_bits) & (run[a] != run[np.maximum(b_end, 1) - 1])]
+        pairs = pairs[:, (a_end > a) & (b_end > b) & (differ <= max_bits)]
+        pairs = pairs[:, run[pairs[0]] != run[pairs[3] - 1]]
         a, a_end, b, b_end, differ = pairs
         small = (a_end - a) * (b_end - b) <= LEAF_PAIRS
         leaves.append(pairs[:4, small])
