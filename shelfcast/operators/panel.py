@@ -169,11 +169,19 @@ def time_split(lagged: DataFrame, test_size: float = 0.2) -> DataFrame:
     whole = lagged.filter(day != F.lit(cut_day)).withColumn(
         "split", F.when(day > F.lit(cut_day), F.lit("test")).otherwise(F.lit("train"))
     )
-    from_end = Window.partitionBy("day").orderBy(*[F.col(c).desc() for c in SPLIT_ORDER])
-    on_cut = lagged.filter(day == F.lit(cut_day)).withColumn(
-        "split", F.when(F.row_number().over(from_end) <= F.lit(need), F.lit("test")).otherwise(F.lit("train"))
-    )
-    return whole.unionByName(on_cut)
+    # On the cut day whole stores are counted off from the last one; only the store in which the cut falls is ranked.
+    on_day = lagged.filter(day == F.lit(cut_day))
+    later = Window.orderBy(F.col("store_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    stores = on_day.groupBy("store_id").agg(F.count(F.lit(1)).alias("store_rows")).withColumn(
+        "rows_after", F.coalesce(F.sum("store_rows").over(later), F.lit(0)))
+    cut_store, after = stores.filter((F.col("rows_after") < need) & (F.col("rows_after") + F.col("store_rows") >= need)).select(
+        "store_id", "rows_after").first()
+    from_end = Window.partitionBy("day", "store_id").orderBy(*[F.col(c).desc() for c in SPLIT_ORDER])
+    other = on_day.filter(~F.col("store_id").eqNullSafe(F.lit(cut_store))).withColumn(
+        "split", F.when(F.col("store_id") > F.lit(cut_store), F.lit("test")).otherwise(F.lit("train")))
+    on_cut = on_day.filter(F.col("store_id").eqNullSafe(F.lit(cut_store))).withColumn(
+        "split", F.when(F.row_number().over(from_end) <= F.lit(need - after), F.lit("test")).otherwise(F.lit("train")))
+    return whole.unionByName(other).unionByName(on_cut)
 
 
 def random_split(lagged: DataFrame, seed: int = 42, test_size: float = 0.2) -> DataFrame:

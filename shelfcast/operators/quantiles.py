@@ -2,37 +2,33 @@
 
 Spark's exact ``percentile`` (and ``median``) keeps every distinct value of a
 group in one aggregation buffer, so one large group -- a category of a very
-large panel -- would have to fit in a single task. Here the values are
-range-partitioned and sorted on (keys, value) instead: range bounds are
-sampled from the data, so a hot group is split over many partitions. Each
-(group, partition) block is counted; from the block counts alone the position
-of every wanted rank is known, and only the rows at those positions are
-fetched. The result is the same linear interpolation as ``percentile``:
-position ``p * (n - 1)``, interpolated between its floor and ceiling ranks.
-
-Cost: one range shuffle of the (keys, value) projection, a tiny aggregate of
-block counts, and a join of the sorted rows with the wanted positions. The
-wanted positions number at most two per probability and group; they are
-broadcast when a count of the groups shows that they are few, and joined by
-hash otherwise.
+large panel -- would have to fit in a single task. Here equal values are counted
+first, which also takes the weight out of a very common one. The counted values
+are split into blocks by their magnitude, so a value's block follows from the
+value alone and in the order of the values. Ranks come from the sums of the
+blocks before and the running count inside the block. The result is the same
+linear interpolation as ``percentile``: position ``p * (n - 1)``, interpolated
+between its floor and ceiling ranks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of wanted positions (groups x probabilities x 2) that is broadcast.
-BROADCAST_POSITIONS = 200_000
+# Blocks for each factor of e in the magnitude of a value.
+BLOCKS_PER_E = 64
+# More than the natural logarithm of any double is below zero.
+LOG_SHIFT = 750
+
 
+def value_block(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises."""
+    size = F.floor((F.ln(F.abs(value)) + LOG_SHIFT) * BLOCKS_PER_E)
+    return F.when(F.isnan(value), F.lit(2**62)).when(value == 0, F.lit(0)).when(value > 0, size).otherwise(-size)
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: list[str],
-    value: str,
-    probs: dict[str, float],
-    partitions: int | None = None,
-) -> DataFrame:
+
+def exact_quantiles(rows: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group of ``keys`` with one column per entry of ``probs``.
 
     NULL values are ignored; a group whose values are all NULL is absent from
@@ -40,55 +36,37 @@ def exact_quantiles(
     NULL keys form their own group. With no keys the result is one row for the
     whole table (absent if the table has no values).
     """
-    spark = rows.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = rows.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = (
-        data.repartitionByRange(parts, *keys, "_v")
-        .sortWithinPartitions(*keys, "_v")
-        .select(*keys, "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_id"))
+    values = (
+        rows.select(*keys, F.col(value).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_block", value_block(F.col("_v")))
     )
-
-    # Rows of one group in one partition are consecutive and sorted, so a block is
-    # described by its size and the id of its first row.
-    blocks = ranked.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    blocks = blocks.select(
-        *keys, "_pid", "_c", "_first",
-        F.coalesce(
-            F.sum("_c").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_start"),
-        F.sum("_c").over(group).alias("_n"),
+    before = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    names = {k: f"_key{i}" for i, k in enumerate(keys)}
+    blocks = (
+        values.groupBy(*keys, F.col("_block").alias("_b")).agg(F.sum("_c").alias("_size"))
+        .withColumns({"_start": F.coalesce(F.sum("_size").over(before), F.lit(0)), "_n": F.sum("_size").over(group)})
+        .select(*[F.col(k).alias(n) for k, n in names.items()], "_b", "_start", "_n")
     )
+    inside = Window.partitionBy(*keys, "_block").orderBy("_v")
+    same = F.col("_block") == F.col("_b")
+    for key, name in names.items():
+        same &= F.col(key).eqNullSafe(F.col(name))
+    end = F.col("_start") + F.col("_upto")
+    ranked = values.withColumn("_upto", F.sum("_c").over(inside)).join(blocks, same).select(
+        *keys, "_v", "_n", (end - F.col("_c")).alias("_from"), end.alias("_to"))
 
-    wanted = []
+    out = []
     for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        for side, rank in ((0, F.floor(pos)), (1, F.ceil(pos))):
-            wanted.append(F.struct(F.lit(name).alias("name"), F.lit(side).alias("side"),
-                                   frac.alias("frac"), rank.cast("long").alias("rank")))
-    targets = (
-        blocks.select(*keys, "_first", "_start", "_c", F.explode(F.array(*wanted)).alias("_t"))
-        .filter((F.col("_t.rank") >= F.col("_start")) & (F.col("_t.rank") < F.col("_start") + F.col("_c")))
-        .select(
-            *keys,
-            F.col("_t.name").alias("_name"), F.col("_t.side").alias("_side"), F.col("_t.frac").alias("_frac"),
-            (F.col("_first") + F.col("_t.rank") - F.col("_start")).alias("_id"),
-        )
-    )
-    groups = data.select(*keys).distinct().count() if keys else 1
-    if groups * len(probs) * 2 <= BROADCAST_POSITIONS:
-        targets = F.broadcast(targets)
-    picked = ranked.select("_id", "_v").join(targets, "_id")
+        position = F.lit(float(p)) * (F.col("_n") - 1)
 
-    out = []
-    for name in probs:
-        this = F.col("_name") == name
-        lo = F.max(F.when(this & (F.col("_side") == 0), F.col("_v")))
-        hi = F.max(F.when(this & (F.col("_side") == 1), F.col("_v")))
-        frac = F.max(F.when(this, F.col("_frac")))
-        out.append((lo + (hi - lo) * frac).alias(name))
+        def at(rank: Column) -> Column:
+            return F.max(F.when((rank >= F.col("_from")) & (rank < F.col("_to")), F.col("_v")))
+
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        out.append((low + (high - low) * F.max(position - F.floor(position))).alias(name))
     if keys:
-        return picked.groupBy(*keys).agg(*out)
-    return picked.agg(*out).filter(F.col(next(iter(probs))).isNotNull())
+        return ranked.groupBy(*keys).agg(*out)
+    return ranked.agg(*out).filter(F.col(next(iter(probs))).isNotNull())

@@ -28,10 +28,9 @@ def _expected(df, keys, probs):
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_matches_spark_percentile(spark, partitions):
+def test_matches_spark_percentile(spark):
     df = spark.createDataFrame(_rows(), "g string, v double")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, partitions).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS).collect()}
     want = {r["g"]: r for r in _expected(df, ["g"], PROBS).collect()}
     assert "nulls" not in got and want["nulls"]["med"] is None
     for g, row in want.items():
@@ -43,7 +42,7 @@ def test_matches_spark_percentile(spark, partitions):
 
 def test_whole_table_quantiles(spark):
     df = spark.createDataFrame(_rows(), "g string, v double")
-    got = exact_quantiles(df, [], "v", PROBS, 5).collect()
+    got = exact_quantiles(df, [], "v", PROBS).collect()
     want = _expected(df, [], PROBS).collect()[0]
     assert len(got) == 1
     for name in PROBS:
@@ -64,8 +63,7 @@ def test_random_inputs_match_numpy(spark):
         values = np.round(rng.normal(0, 10, size=n), int(rng.integers(0, 3)))
         rows = [(str(g), None if rng.random() < 0.05 else float(v)) for g, v in zip(groups, values)]
         df = spark.createDataFrame(rows, "g string, v double")
-        parts = int(rng.integers(1, 12))
-        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS, parts).collect()}
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", PROBS).collect()}
         for g in set(groups):
             vals = np.array([v for k, v in rows if k == g and v is not None])
             if len(vals) == 0:
@@ -73,3 +71,18 @@ def test_random_inputs_match_numpy(spark):
                 continue
             for name, p in PROBS.items():
                 assert got[g][name] == pytest.approx(np.percentile(vals, p * 100), rel=1e-9, abs=1e-9), (trial, g, name)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_large_group_without_exchange_reuse(spark, reuse):
+    """Ranks come from the values alone, whether or not Spark shares a shuffle between branches."""
+    n = 1_200_000
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        # 7919 and n have no common factor, so the values are 0 to n - 1 in mixed order.
+        rows = spark.range(n).select(F.lit("all").alias("g"), ((F.col("id") * 7919) % n - 1000).alias("v"))
+        got = exact_quantiles(rows, ["g"], "v", PROBS).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    for name, p in PROBS.items():
+        assert got[name] == pytest.approx(p * (n - 1) - 1000, abs=1e-6)
