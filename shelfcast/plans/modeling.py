@@ -91,7 +91,7 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSetting
         "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
     })
     write_text(spark, f"{_model_home(spark, data_dir)}/LATEST", folder)
-    return load_model(spark, folder), predictions
+    return TrainedModel(folder, model, names, vocab, cat_stats, rules, elasticity), predictions
 
 
 def load_model(spark: SparkSession, folder: str) -> TrainedModel:
