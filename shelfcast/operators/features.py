@@ -17,8 +17,19 @@ BASE_FEATURES = [
 
 
 def vocabulary_columns(vocabulary: DataFrame) -> list[tuple[str, str]]:
-    """(category, column_name) in vocabulary order; the only statistics collected to the driver."""
-    return [(r["category"], r["column_name"]) for r in vocabulary.orderBy("position").collect()]
+    """(category, column_name) in vocabulary order; the only statistics collected to the driver.
+
+    Spark can't tell columns apart by case, so of names that differ only in case
+    all but the first get their position as a suffix.
+    """
+    columns, taken = [], set()
+    for row in vocabulary.orderBy("position").collect():
+        name = row["column_name"]
+        if name.lower() in taken:
+            name = f"{name}_{row['position']}"
+        taken.add(name.lower())
+        columns.append((row["category"], name))
+    return columns
 
 
 def feature_names(vocabulary: list[tuple[str, str]]) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.sql import with_views
 from shelfcast.operators import cleaning, marts
 from shelfcast.session import new_run_folder
-from shelfcast.sources.storage import write_table
+from shelfcast.sources.storage import write_json, write_table
 from shelfcast.sources.tables import REQUIRED_PURCHASE_COLUMNS, missing_columns, read_purchases
 
 log = logging.getLogger("shelfcast.ingest")
@@ -27,8 +27,18 @@ def cleaned(spark: SparkSession, data_dir: str, observation: Observation | None
 
 
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned purchases, the base of every mart."""
-    return cleaned(spark, data_dir)
+    """Cleaned purchases, the base of every mart, written as a table.
+
+    The number of dropped rows is counted on the same scan, logged, and kept in
+    ``report.json`` beside the table.
+    """
+    rows, observation = clean_purchases_with_report(spark, data_dir)
+    folder = new_run_folder(spark, "clean_purchases")
+    write_table(rows, f"{folder}/purchases")
+    report = observation.get
+    log.info("dropped %s of %s purchase rows", report["rows_dropped"], report["rows_in"])
+    write_json(spark, f"{folder}/report.json", report)
+    return spark.read.parquet(f"{folder}/purchases")
 
 
 def clean_purchases_with_report(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Observation]:

@@ -25,8 +25,8 @@ from shelfcast.operators import context, features, forecast, models, stats
 from shelfcast.operators.panel import demand_lags
 from shelfcast.plans.panel import conformed, fitted, split_rows
 from shelfcast.session import checkpoint_root, materialize, new_run_folder
-from shelfcast.sources.storage import path_exists, read_json, read_text, write_json, write_table, write_text
-from shelfcast.sources.tables import read_scenarios
+from shelfcast.sources.storage import fingerprint, path_exists, read_json, read_text, write_json, write_table, write_text
+from shelfcast.sources.tables import read_scenarios, table_path
 
 FORECAST_COLUMNS = forecast.FORECAST_COLUMNS
 
@@ -43,7 +43,10 @@ class TrainedModel:
 
 
 def _model_home(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Where the pointer to the latest model stands; new data in the same folder has a new place."""
+    home = data_dir.rstrip("/")
+    state = fingerprint(spark, table_path(home, "demand_history"))
+    key = hashlib.sha1(f"{home} {state}".encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shelfcast/models/{key}"
 
 

@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when files of a table are added, removed or rewritten; reads no data."""
+    fs, hpath = _fs_path(spark, path)
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getFileCount()}-{summary.getLength()}-{fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (run metadata, pointers) in one piece."""
     fs, hpath = _fs_path(spark, path)

@@ -82,6 +82,13 @@ def test_observed_drop_count(spark, odd_dir):
     assert report["rows_in"] - report["rows_dropped"] == kept
 
 
+def test_cleaning_job_reports_dropped_rows(spark, odd_dir, caplog):
+    with caplog.at_level("INFO", logger="shelfcast.ingest"):
+        kept = ingest.clean_purchases(spark, odd_dir).count()
+    total = ingest.read_purchases(spark, odd_dir).count()
+    assert f"dropped {total - kept} of {total} purchase rows" in caplog.text
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 @pytest.mark.parametrize(
     "query,sql",

@@ -77,3 +77,19 @@ def test_walk_forward_backtest_scores_every_fold(spark, sf_mid):
         assert result[f]["n"] == fold["test_rows"]
         assert math.isfinite(result[f]["r2"]) and math.isfinite(result[f]["wmape"])
     assert result[None]["n"] == sum(fold["test_rows"] for fold in folds.values())
+
+
+def test_categories_that_differ_in_case_get_columns_of_their_own(spark):
+    train = spark.createDataFrame([("Clothing",), ("clothing",), ("Books",)], "category string")
+    columns = features.vocabulary_columns(panel.stats.category_vocabulary(train))
+    assert {category for category, _ in columns} == {"Clothing", "clothing", "Books"}
+    assert len({name.lower() for _, name in columns}) == 3
+
+
+def test_new_data_in_a_folder_has_no_saved_model(spark, tmp_path):
+    table = f"{tmp_path}/demand_history.parquet"
+    spark.range(3).write.parquet(table)
+    before = modeling._model_home(spark, str(tmp_path))
+    assert modeling._model_home(spark, f"{tmp_path}/") == before
+    spark.range(5).write.mode("append").parquet(table)
+    assert modeling._model_home(spark, str(tmp_path)) != before
