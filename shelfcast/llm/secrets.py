@@ -8,7 +8,8 @@ hold looks live.
 
 Three patterns always report (``assign``, ``access``, ``hex``). ``opaque``
 tokens, long and of mixed characters without a telling keyword, are reported
-only if they look live. Spans are in code points, end exclusive.
+only if they look live and don't lie within a span of the other three; their
+owners are counted wherever they stand. Spans are in code points, end exclusive.
 
 Everything runs on DataFrame functions. Match positions come from the lengths
 of the text between matches, summed along each text. A null text is empty.
@@ -28,7 +29,7 @@ PATTERNS = [
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("opaque", r"""(?<![A-Za-z0-9+/_.=:"'-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"""
+    ("opaque", r"""(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"""
                r"[A-Za-z0-9+/_-]{32,}", 0, 32),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
@@ -65,15 +66,22 @@ def _kinds(texts: list[str]) -> Column:
 
 
 def place_spans(candidates: DataFrame) -> DataFrame:
-    """``start`` and ``end`` of each match; matches whose value is too short are dropped, documents stay."""
+    """``start`` and ``end`` of each match; matches whose value is too short are dropped, documents stay.
+
+    ``covered`` marks opaque tokens that lie within a span of a base kind.
+    """
     one = candidates.repartition("doc_id", "text_hash").dropDuplicates(["doc_id", "text_hash", "kind", "nth"])
     so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("nth")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     least = F.get(F.array(*[F.lit(p[3]) for p in PATTERNS]), F.col("kind"))
     valid = F.col("value_length") >= least
-    placed = one.withColumn("end", end)
-    return placed.select("doc_id", "owner", "text_hash", F.when(valid, F.col("kind")).alias("kind"),
-                         (F.col("end") - F.col("length")).alias("start"), "end", "value_hash")
+    placed = one.withColumn("end", end).select(
+        "doc_id", "owner", "text_hash", F.when(valid, F.col("kind")).alias("kind"),
+        (F.col("end") - F.col("length")).alias("start"), "end", "value_hash")
+    is_base = F.col("kind") < len(BASE_KINDS)
+    # Of the base spans that start no later, the one that reaches farthest.
+    reach = F.max(F.when(is_base, F.col("end"))).over(Window.partitionBy("doc_id", "text_hash").orderBy("start"))
+    return placed.withColumn("covered", F.coalesce(~is_base & (reach >= F.col("end")), F.lit(False)))
 
 
 def count_owners(spans: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """
     spans = materialize(place_spans(find_candidates(documents)), "secret_spans")
     judged = spans.join(count_owners(spans), "value_hash", "left").withColumn("live", F.col("n_owners") < WIDELY_COPIED)
-    reported = F.col("kind").isNotNull() & ((F.col("kind") < len(BASE_KINDS)) | F.col("live"))
+    reported = F.col("kind").isNotNull() & ((F.col("kind") < len(BASE_KINDS)) | (F.col("live") & ~F.col("covered")))
     span = F.when(reported, F.struct("start", "kind", "end", "n_repositories", "n_owners", "live"))
     return judged.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(span)).alias("found")).drop("text_hash")
 

@@ -87,6 +87,19 @@ def test_secrets(spark):
     assert not any(r["found"][0]["live"] for r in secrets.scan_secrets(copied).collect())
 
 
+def test_secrets_behind_quotes_and_signs(spark):
+    # Made-up credential in made-up settings.
+    key = "Abcdefghijk0123456789ABCDEFGHijklm/+nopq"
+    alone = [f'aws_secret_access_key = "{key}"', f"aws_secret_access_key={key}", f'{{"credential":"{key}"}}', f"credential: '{key}'", f"id:{key}"]
+    named = [f'token = "{key}"', f"password={key}==", f"api_key: {key}"]
+    docs = spark.createDataFrame([(i, text, "s1") for i, text in enumerate(alone + named)], "doc_id long, text string, source string")
+    found = {r["doc_id"]: r["found"] for r in secrets.scan_secrets(docs).collect()}
+    for i, text in enumerate(alone):
+        assert [(s["kind"], s["start"], s["end"], s["live"]) for s in found[i]] == [(3, text.index(key), text.index(key) + len(key), True)]
+        assert found[i][0]["n_repositories"] == len(alone + named)
+    assert all([s["kind"] for s in found[i]] == [0] for i in range(len(alone), len(alone + named)))
+
+
 def test_chat_reads_back_what_it_wrote(spark):
     # Made-up turns that hold control strings of the template.
     part = dict.fromkeys(("kind", "text", "ref", "width", "height", "seconds", "pages"))
