@@ -73,3 +73,20 @@ def test_embedding_links_match_all_pairs(spark):
     assert np.mean([found[i]["component_id"] == c for i, c in enumerate(groups(len(rows), zip(left, right)))]) > 0.98
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 905))
     assert embeddings.embedding_components(frame.limit(0)).count() == 0
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors = draw.standard_normal(16) + 0.05 * draw.standard_normal((1500, 16))
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows + rows[:7], "vec_id long, embedding array<double>").cache()
+    whole = sorted(map(tuple, embeddings.embedding_components(frame).collect()))
+    monkeypatch.setattr(embeddings, "BLOCK_VALUES", 100 * 16)
+    assert sorted(map(tuple, embeddings.embedding_components(frame).collect())) == whole
+    units = embeddings.unit_rows(np.concatenate([vectors, vectors[:7]]))
+    expected = (units @ units.T >= embeddings.LEAST_COSINE).sum(axis=1) - 1
+    assert sum(r[1] for r in whole) >= 0.98 * expected.sum() and {r[2] for r in whole} == {0}
+    codes = [(i, 1, v, [int(c) for c in row]) for (i, v), row in zip(rows, embeddings.bucket_codes(embeddings.unit_rows(vectors)))]
+    coded = spark.createDataFrame(codes, "vec_id long, copies long, embedding array<double>, codes array<int>")
+    sizes = [r["count"] for r in embeddings.comparison_groups(coded).groupBy(embeddings.GROUP).count().collect()]
+    assert max(np.bincount(np.unique([c[3][0] for c in codes], return_inverse=True)[1])) > 300 > max(sizes)
