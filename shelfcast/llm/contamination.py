@@ -45,13 +45,18 @@ def exact_words(text: Column) -> Column:
     return F.array_remove(_split_words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), "")
 
 
+def _lowered(text: Column) -> Column:
+    """Lower case in which a word looks the same alone and in any text: a sigma's form depends on what stands around it."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def word_positions(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, position, term`` of every word of every document.
 
     Terms are hashes of fully lower-cased words, which is much faster than
     lowering A-Z alone and can only add candidates.
     """
-    words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _split_words(F.lower("text")).alias("words"))
+    words = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _split_words(_lowered(F.col("text"))).alias("words"))
     leading = (F.get("words", F.lit(0)) == "").cast("int")
     placed = words.select("doc_id", "text_hash", leading.alias("leading"), F.posexplode("words").alias("position", "word"))
     return placed.select("doc_id", "text_hash", (F.col("position") - F.col("leading")).alias("position"),
@@ -73,7 +78,7 @@ def window_anchors(windows: DataFrame, positions: DataFrame) -> DataFrame:
     A window with a word that no document holds can't occur and has no anchors.
     """
     terms = windows.select("window", F.posexplode("phrase").alias("offset", "word")).select(
-        "window", "offset", F.xxhash64(F.lower("word")).alias("term"))
+        "window", "offset", F.xxhash64(_lowered(F.col("word"))).alias("term"))
     vocabulary = materialize(terms.select("term").distinct(), "test_words")
     counts = positions.join(vocabulary, "term").groupBy("term").count()
     counted = terms.join(counts, "term", "left")

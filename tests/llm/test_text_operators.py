@@ -144,3 +144,11 @@ def test_decontamination(spark):
     assert found[5]["n_hit"] == 2 and not found[5]["contaminated"]
     assert found[6]["n_hit"] == 0 and found[6]["n_near_items"] == 1
     assert contamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)
+
+
+def test_decontamination_finds_capital_sigma_before_punctuation(spark):
+    texts = ["ΛΟΓΟΣ.ΝΟΜΟΣ:ΤΟΠΟΣ'ΑΛΛΟ", "Α.Σ ΛΟΓΟΣ"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "ΛΟΓΟΣ ΝΟΜΟΣ ΤΟΠΟΣ"), (2, "Σ ΛΟΓΟΣ")], "item_id long, text string")
+    found = contamination.summarise_matches(contamination.match_items(docs, items)).collect()
+    assert {r["doc_id"]: r["n_hit"] for r in found} == {0: 3, 1: 2}
