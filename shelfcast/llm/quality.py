@@ -42,26 +42,47 @@ SLOTS = 1 << 18
 KEEP_PROBABILITY = 0.5
 GRADES = 3
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Words longer than this share one feature, so that a text without spaces stays cheap.
+#: Words longer than this are read as text without spaces: by the words between punctuation and by character runs.
 LONG_WORD = 64
+BETWEEN_PUNCTUATION = re.compile(r"[^\W_]+")
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and ideographs.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Scores of words kept by a scoring task; the table starts anew when full.
 CACHED_WORDS = 400_000
 
 
+def character_runs(word: str) -> set[str]:
+    """A short run from each character on, marked by a space: two characters from ideographs and kana, four from other letters."""
+    return {" " + word[i:i + (2 if word[i] >= "\u2e80" else 4)] for i in range(len(word))}
+
+
 def word_features(word: str) -> list[int]:
-    """Slots of one lower-case word: itself, its first four letters, its last three characters and its shape."""
-    if len(word) > LONG_WORD:
-        return [zlib.crc32(b"long word") % SLOTS]
-    shape = LETTERS.sub("a", word)
-    parts = (f"w {word}", f"p {word[:4]}", f"e {word[-3:]}", f"s {shape[:8]}")
+    """Slots of one lower-case word: itself, its first four letters, its last three characters and its shape.
+
+    A character run is one feature. Words in a script without spaces also have those of their runs.
+    """
+    if word[0] == " ":
+        parts = [f"r{word}"]
+    else:
+        shape = LETTERS.sub("a", word)
+        parts = [f"w {word}", f"p {word[:4]}", f"e {word[-3:]}", f"s {shape[:8]}"]
+        if UNSPACED.search(word):
+            parts += [f"r{run}" for run in character_runs(word)]
     return [zlib.crc32(part.encode("utf-8", "surrogatepass")) % SLOTS for part in parts]
 
 
 def text_words(text: str | None) -> set[str]:
-    """Distinct lower-case words of a text, and marks for shouting and for words said again and again."""
+    """Distinct lower-case words of a text, and marks for shouting and for words said again and again.
+
+    Words longer than ``LONG_WORD`` are given by their parts.
+    """
     said = (text or "").split()
     distinct = set(said)
     words = {w.lower() for w in distinct}
+    for long in [w for w in words if len(w) > LONG_WORD]:
+        words.remove(long)
+        words |= character_runs(long)
+        words.update(w for w in BETWEEN_PUNCTUATION.findall(long) if len(w) <= LONG_WORD)
     if any(len(w) > 3 and w.isupper() for w in distinct):
         words.add("^shouts")
     repeats = sum(map(operator.eq, said, said[1:]))
