@@ -19,6 +19,7 @@ import heapq
 import os
 import re
 from collections.abc import Callable, Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 #: Bytes of parts that a task keeps with their pieces; the table starts anew when full.
 KEPT_BYTES = 20_000_000
+#: Characters up to which looking for the best pair anew is faster than keeping open pairs in a heap; the pieces are the same.
+SHORT_PART = 60
+NO_RANK = float("inf")
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 # A byte that is no part of a character becomes one replacement character.
@@ -154,6 +158,21 @@ class PieceEncoder:
 
     def _merge(self, part: str) -> list[str]:
         """Pieces and single characters of a part: the pair whose union has the best score merges first, then the leftmost."""
+        return self._merge_short(part) if len(part) <= SHORT_PART else self._merge_long(part)
+
+    def _merge_short(self, part: str) -> list[str]:
+        rank_of, symbols = self.ranks.get, list(part)
+        ranks = [rank_of(a + b, NO_RANK) for a, b in zip(part, part[1:])] + [NO_RANK]
+        while (best := min(ranks)) != NO_RANK:
+            i = ranks.index(best)
+            symbols[i] = union = symbols[i] + symbols.pop(i + 1)
+            del ranks[i]
+            ranks[i] = rank_of(union + symbols[i + 1], NO_RANK) if i + 1 < len(symbols) else NO_RANK
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] + union, NO_RANK)
+        return symbols
+
+    def _merge_long(self, part: str) -> list[str]:
         symbols, after, before = list(part), list(range(1, len(part) + 1)), list(range(-1, len(part) - 1))
         ranks, size = self.ranks, len(part)
         open_pairs = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(part, part[1:])) if a + b in ranks]
@@ -179,10 +198,13 @@ class PieceEncoder:
         ids, sizes = [], []
         for piece in self._merge(part.decode("utf-8", "each_byte")):
             known = self.ids.get(piece)
-            written = piece.encode()
-            ids += [known] if known is not None else [self.byte_ids[b] for b in written]
-            sizes += [len(written)] if known is not None else [0] * (len(written) - 1) + [len(written)]
-        return np.array(ids, "<u4").tobytes(), np.array(sizes, "<u4").tobytes()
+            if known is not None:
+                ids.append(known)
+                sizes.append(len(self.written[known]))
+            else:
+                ids += [self.byte_ids[b] for b in piece.encode()]
+                sizes += [0] * (len(piece.encode()) - 1) + [len(piece.encode())]
+        return pack(f"<{len(ids)}I", *ids), pack(f"<{len(ids)}I", *sizes)
 
     def _encoded(self, text: bytes, which: int) -> bytes:
         """Packed ids (0) or sizes (1) of a normalised text."""

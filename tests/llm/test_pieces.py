@@ -79,3 +79,9 @@ def test_spans_cover_the_source(spark):
         for i, part in list(zip(row["piece_ids"], covered))[2:]:
             if i in encoder.ids.values():
                 assert part.replace("▁".encode(), b" ") == encoder.written[i]
+
+
+def test_long_and_short_parts_merge_alike():
+    encoder = pieces.load_encoder()
+    for text in random_texts(500):
+        assert encoder._merge_short(text) == encoder._merge_long(text)
