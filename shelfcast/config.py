@@ -84,21 +84,24 @@ class LinearDemand:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings of the boosted-tree demand model (MLlib GBTRegressor)."""
-
-    max_iter: int = 30
-    step_size: float = 0.15
-    max_depth: int = 5
-    min_instances_per_node: int = 10
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.9"
+    """Settings of the boosted-tree demand model."""
+
+    max_trees: int = 500
+    step_size: float = 0.03
+    leaves: int = 31
+    min_leaf_rows: int = 10
+    feature_share: float = 0.9
+    row_share: float = 0.8
+    l1: float = 0.1
+    l2: float = 0.1
+    tweedie_power: float = 1.5
     max_bins: int = 64
+    #: Trees without gain on the validation tail before training stops, and the tail's share of the training rows.
+    patience: int = 50
     validation_tail: float = 0.1
-    validation_tol: float = 1e-4
     seed: int = 42
-    # Fixed number of training partitions, so that row sampling sees the same
-    # layout on every cluster; raise it for very large panels.
-    partitions: int = 8
+    #: Training rows that one task holds, at about 60 bytes each.
+    task_rows: int = 4_000_000
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,17 @@
-"""Demand models on MLlib: a boosted-tree regressor and a ridge baseline.
+"""Demand models: boosted trees with Tweedie loss, and a ridge baseline on MLlib.
 
-Features stay as named double columns until the MLlib boundary, where a
-``VectorAssembler`` packs them. Training data is hash-partitioned by series
-into a fixed number of partitions and sorted within them, so row sampling and
-split finding see the same layout on every run and the same seed gives the
-same model.
+Features stay named double columns; only MLlib's ridge packs them into a vector.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
+from shelfcast.operators.boosting import BoostedTrees, fit_boosted_trees, score_rows
 from shelfcast.operators.panel import time_split
 
 KEYS = ["store_id", "category", "position"]
@@ -24,11 +21,6 @@ def assemble(rows: DataFrame, feature_names: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=feature_names, outputCol="features", handleInvalid="keep").transform(rows)
 
 
-def stable_layout(rows: DataFrame, partitions: int) -> DataFrame:
-    """Same rows in the same partitions and order on every run."""
-    return rows.repartition(partitions, *KEYS).sortWithinPartitions(*KEYS)
-
-
 def mark_validation_tail(train: DataFrame, share: float) -> DataFrame:
     """Flag the latest ``share`` of training rows by time as the early-stopping set (never test rows)."""
     return time_split(train.drop("split"), share).withColumn(
@@ -37,31 +29,17 @@ def mark_validation_tail(train: DataFrame, share: float) -> DataFrame:
 
 
 def fit_boosted(train: DataFrame, feature_names: list[str], settings: BoostingSettings = BoostingSettings(),
-                seed: int | None = None) -> GBTRegressionModel:
+                seed: int | None = None) -> BoostedTrees:
     """Gradient-boosted trees on demand, stopping early on the tail of the training rows."""
     rows = mark_validation_tail(train, settings.validation_tail)
-    data = stable_layout(assemble(rows, feature_names).select(*KEYS, "features", "demand", "is_validation"),
-                         settings.partitions)
-    gbt = GBTRegressor(
-        featuresCol="features",
-        labelCol="demand",
-        maxIter=settings.max_iter,
-        stepSize=settings.step_size,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_instances_per_node,
-        subsamplingRate=settings.subsampling_rate,
-        featureSubsetStrategy=settings.feature_subset,
-        maxBins=settings.max_bins,
-        validationIndicatorCol="is_validation",
-        validationTol=settings.validation_tol,
-        seed=settings.seed if seed is None else seed,
-    )
-    return gbt.fit(data)
+    return fit_boosted_trees(rows, feature_names, KEYS, settings, settings.seed if seed is None else seed)
 
 
-def predict(model, rows: DataFrame, feature_names: list[str], column: str = "prediction",
+def predict(model: BoostedTrees | LinearRegressionModel, rows: DataFrame, feature_names: list[str], column: str = "prediction",
             floor: bool = True) -> DataFrame:
     """Rows plus the model's prediction, floored at 0 unless ``floor`` is off."""
+    if isinstance(model, BoostedTrees):
+        return score_rows(model, rows, feature_names, column)
     scored = model.transform(assemble(rows, feature_names)).drop("features")
     if column != "prediction":
         scored = scored.withColumnRenamed("prediction", column)
@@ -87,9 +65,9 @@ def fit_ridge(train: DataFrame, feature_names: list[str], alpha: float = 1.0) ->
     return lr.fit(assemble(train, feature_names).select("features", "demand"))
 
 
-def feature_importance(model: GBTRegressionModel, feature_names: list[str], top: int = 10) -> list[tuple]:
+def feature_importance(model: BoostedTrees, feature_names: list[str], top: int = 10) -> list[tuple]:
     """(rank, feature, importance) of the ``top`` features; importances sum to 1 over all features."""
-    weights = model.featureImportances.toArray()
+    weights = model.importances(len(feature_names))
     total = float(weights.sum()) or 1.0
     pairs = sorted(((-float(w) / total, name) for name, w in zip(feature_names, weights)))
     return [(i + 1, name, -neg) for i, (neg, name) in enumerate(pairs[:top])]

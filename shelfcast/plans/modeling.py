@@ -1,7 +1,7 @@
 """Model jobs: train, save, reload and score the demand model; ridge baseline;
 the whole forecast benchmark and the walk-forward backtest of the model.
 
-A trained model lives in its own run folder: the MLlib model, the category
+A trained model lives in its own run folder: the boosted trees, the category
 statistics, price rules and elasticities it was fitted with, and a JSON
 metadata file with the feature list, vocabulary and training metrics. A small
 pointer file, written last, names the latest complete folder for a data set,
@@ -15,13 +15,13 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
 from shelfcast.functions.columns import scalar_columns
 from shelfcast.operators import context, features, forecast, models, stats
+from shelfcast.operators.boosting import BoostedTrees
 from shelfcast.operators.panel import demand_lags
 from shelfcast.plans.panel import conformed, fitted, split_rows
 from shelfcast.session import checkpoint_root, materialize, new_run_folder
@@ -34,7 +34,7 @@ FORECAST_COLUMNS = forecast.FORECAST_COLUMNS
 @dataclass
 class TrainedModel:
     folder: str
-    model: GBTRegressionModel
+    model: BoostedTrees
     feature_names: list[str]
     vocabulary: list[tuple[str, str]]
     stats: DataFrame
@@ -75,7 +75,7 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSetting
     try:
         model = models.fit_boosted(matrix.filter(F.col("split") == "train"), names, settings)
         folder = new_run_folder(spark, "demand_model")
-        model.write().save(f"{folder}/model")
+        model.save(spark, f"{folder}/model")
         for name, table in (("category_stats", cat_stats), ("price_rules", rules), ("elasticity", elasticity)):
             write_table(table, f"{folder}/{name}")
         test = matrix.filter(F.col("split") == "test")
@@ -91,6 +91,7 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSetting
         "vocabulary": [list(v) for v in vocab],
         "metrics": {k: metrics[k] for k in ["n", "n_positive", *forecast.METRIC_NAMES]},
         "settings": settings.__dict__,
+        "trees": model.tree_count,
         "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
     })
     write_text(spark, f"{_model_home(spark, data_dir)}/LATEST", folder)
@@ -102,7 +103,7 @@ def load_model(spark: SparkSession, folder: str) -> TrainedModel:
     meta = read_json(spark, f"{folder}/metadata.json")
     return TrainedModel(
         folder=folder,
-        model=GBTRegressionModel.load(f"{folder}/model"),
+        model=BoostedTrees.load(spark, f"{folder}/model"),
         feature_names=list(meta["features"]),
         vocabulary=[tuple(v) for v in meta["vocabulary"]],
         stats=spark.read.parquet(f"{folder}/category_stats"),
@@ -225,11 +226,11 @@ def forecast_benchmark(spark: SparkSession, data_dir: str, run_tag: str | None =
     return spark.read.parquet(f"{folder}/results").select(*BENCHMARK_COLUMNS)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings(patience=30)
                           ) -> DataFrame:
     """Refit statistics, lag fill and model on each fold's train months; score its test month.
 
-    Each fold is one distributed MLlib fit (at most four); fold metrics are
+    Each fold is one distributed fit (at most four); fold metrics are
     computed by Spark and only the per-fold metric rows are unioned.
     """
     base = conformed(spark, data_dir)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from shelfcast.config import BoostingSettings
 from shelfcast.operators import features, forecast, models
 from shelfcast.plans import forecasting, modeling, panel
+from shelfcast.sources import storage
 
-FAST = BoostingSettings(max_iter=8, step_size=0.3)
+FAST = BoostingSettings(max_trees=8, step_size=0.3)
 
 
 def test_ridge_matches_closed_form(spark):
@@ -50,6 +51,14 @@ def test_boosted_model_is_deterministic_and_beats_global_mean(spark, sf_mid):
     assert model_wmape < base_wmape
 
 
+def test_model_with_default_settings_beats_the_weekday_mean(spark, sf_mid):
+    trained, predictions = modeling.train_and_save(spark, sf_mid)
+    found = predictions.agg(*forecast.metric_columns()).first()
+    weekday = forecasting.forecast_weekday_mean(spark, sf_mid).agg(*forecast.metric_columns()).first()
+    assert found["r2"] >= 0.30 and found["wmape"] < weekday["wmape"]
+    assert 20 < storage.read_json(spark, f"{trained.folder}/metadata.json")["trees"] <= 500
+
+
 def test_saved_model_reloads_and_predicts_identically(spark, sf_small):
     trained, predictions = modeling.train_and_save(spark, sf_small, FAST)
     reloaded = modeling.load_model(spark.newSession(), trained.folder)
@@ -76,6 +85,8 @@ def test_walk_forward_backtest_scores_every_fold(spark, sf_mid):
     for f, fold in folds.items():
         assert result[f]["n"] == fold["test_rows"]
         assert math.isfinite(result[f]["r2"]) and math.isfinite(result[f]["wmape"])
+    baseline = {r["fold"]: r for r in forecasting.walk_forward_baseline_backtest(spark, sf_mid).collect()}
+    assert result[None]["wmape"] <= baseline[None]["wmape"]
     assert result[None]["n"] == sum(fold["test_rows"] for fold in folds.values())
 
 
