@@ -154,7 +154,13 @@ def best_price(scenarios: DataFrame, train: DataFrame, elasticity: DataFrame, st
     joined = scenarios.select("scenario_id", "category", "day_of_week", "inventory").join(
         arrays, ["category", "day_of_week"]
     )
-    stock = F.col("inventory")
+    return joined.select("scenario_id", best_level("curve", F.col("inventory"), econ).alias("b")).select(
+        "scenario_id", "b.price_idx", "b.price", "b.demand", "b.sales", "b.profit"
+    )
+
+
+def best_level(curve: str, stock: Column, econ: Economics = DEFAULT_ECONOMICS) -> Column:
+    """The level of a curve (array of price_idx, price, demand) that earns most on a day's stock; ties go to the lowest price."""
 
     def score(level: Column) -> Column:
         sales = units_sold(level["demand"], stock)
@@ -168,10 +174,7 @@ def best_price(scenarios: DataFrame, train: DataFrame, elasticity: DataFrame, st
             profit.alias("profit"),
         )
 
-    best = F.array_min(F.transform("curve", score))
-    return joined.select("scenario_id", best.alias("b")).select(
-        "scenario_id", "b.price_idx", "b.price", "b.demand", "b.sales", "b.profit"
-    )
+    return F.array_min(F.transform(curve, score))
 
 
 def monotonicity_audit(elasticity: DataFrame, train: DataFrame, stats: DataFrame, day_of_week: int = 2,
@@ -180,7 +183,11 @@ def monotonicity_audit(elasticity: DataFrame, train: DataFrame, stats: DataFrame
     """Per category, how often context demand rises between consecutive probe prices."""
     contexts = elasticity.select("category", F.lit(day_of_week).cast("int").alias("day_of_week"))
     prices = evenly_spaced_prices(elasticity.sparkSession, low, high, n_prices)
-    curves = context_curves(contexts, prices, train, elasticity, stats, rules)
+    return audit_curves(context_curves(contexts, prices, train, elasticity, stats, rules), n_prices, gates)
+
+
+def audit_curves(curves: DataFrame, n_prices: int = 15, gates: Gates = DEFAULT_GATES) -> DataFrame:
+    """Whether each category's demand (``category, price_idx, demand``) falls often enough as the price rises."""
     step = Window.partitionBy("category").orderBy("price_idx")
     rises = F.col("demand") - F.lag("demand").over(step) > F.lit(gates.rise_tolerance)
     flagged = curves.withColumn("rise", rises)
