@@ -22,6 +22,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import pack_others, unpack
 from shelfcast.session import materialize
 from shelfcast.sources.tables import read_table
 
@@ -125,10 +126,15 @@ def match_items(documents: DataFrame, items: DataFrame, slack: int = SLACK) -> D
     joined = documents.join(
         by_document, F.col("doc_id").eqNullSafe(F.col("found_doc")) & (F.xxhash64("text") == F.col("found_hash")), "left")
     words = F.when(F.col("candidates").isNotNull(), exact_words(F.col("text")))
-    return joined.withColumns({"n_words": _count_words(F.col("text")), "words": words}).select(
-        *documents.columns, "n_words",
-        _places(F.filter("candidates", _is_phrase)).alias("phrases"),
-        _places(F.filter("candidates", lambda c: ~_is_phrase(c) & _is_near(c, slack))).alias("near"))
+
+    def matches(words: Column) -> Column:
+        near = F.filter("candidates", lambda c: ~_is_phrase(c, words) & _is_near(c, words, slack))
+        return F.struct(_places(F.filter("candidates", lambda c: _is_phrase(c, words))).alias("phrases"), _places(near).alias("near"))
+
+    # The words are one value for the inner functions, which would split the text again for each candidate otherwise.
+    found = F.get(F.transform(F.array(words), matches), F.lit(0))
+    return joined.select(*documents.columns, _count_words(F.col("text")).alias("n_words"),
+                         found["phrases"].alias("phrases"), found["near"].alias("near"))
 
 
 def _count_words(text: Column) -> Column:
@@ -136,14 +142,14 @@ def _count_words(text: Column) -> Column:
     return F.greatest(F.size(_split_words(bounded)) - 2, F.lit(0)).cast("long")
 
 
-def _is_phrase(candidate: Column) -> Column:
+def _is_phrase(candidate: Column, words: Column) -> Column:
     inside = candidate["begin"] >= 0
-    return inside & (F.slice("words", F.greatest(candidate["begin"], F.lit(0)) + 1, candidate["length"]) == candidate["phrase"])
+    return inside & (F.slice(words, F.greatest(candidate["begin"], F.lit(0)) + 1, candidate["length"]) == candidate["phrase"])
 
 
-def _is_near(candidate: Column, slack: int) -> Column:
+def _is_near(candidate: Column, words: Column, slack: int) -> Column:
     first = F.greatest(candidate["begin"] - slack, F.lit(0))
-    around = F.slice("words", first + 1, candidate["begin"] + candidate["length"] + slack - first)
+    around = F.slice(words, first + 1, candidate["begin"] + candidate["length"] + slack - first)
     return F.size(F.array_except(candidate["phrase"], around)) == 0
 
 
@@ -179,8 +185,8 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, all columns as they were."""
-    matched = match_items(documents, items, slack=0).withColumn("n_hit", _covered_words())
-    return matched.filter(~is_contaminated()).select(*documents.columns)
+    matched = match_items(pack_others(documents), items, slack=0).withColumn("n_hit", _covered_words())
+    return matched.filter(~is_contaminated()).select(*unpack(documents.columns))
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.columns import PACKED, pack_others, unpack
 from shelfcast.session import materialize
 from shelfcast.sources.tables import read_table
 
@@ -40,8 +41,9 @@ def _lines(text: Column) -> Column:
 
 def long_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, position, line_hash`` of each line that is long enough to be dropped."""
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                             F.posexplode(_lines(F.col("text"))).alias("position", "line"))
+    # The text is hashed before its lines are dealt out, once and not for each line.
+    split = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _lines(F.col("text")).alias("lines"))
+    lines = split.select("doc_id", "text_hash", F.posexplode("lines").alias("position", "line"))
     keys = lines.filter(F.char_length("line") >= LEAST_LENGTH).withColumn("key", line_key(F.col("line")))
     return keys.filter(F.char_length("key") >= LEAST_LENGTH).select(
         "doc_id", "text_hash", "position", F.unhex(F.md5("key")).alias("line_hash"))
@@ -55,23 +57,23 @@ def shared_lines(lines: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> Da
 
 
 def drop_shared_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """The documents with ``text`` cleaned, and added columns ``n_lines`` (before) and ``n_dropped``."""
+    """The documents with ``text`` cleaned, and ``n_lines`` (before) and ``n_dropped``, which replace columns of these names."""
     lines = materialize(long_lines(documents), "long_lines")
-    dropped = lines.join(shared_lines(lines, least_documents), "line_hash").filter(
-        ~F.col("doc_id").eqNullSafe(F.col("last_doc"))).groupBy(
+    # Written first, so that Spark can split the tasks of very common lines when it joins.
+    shared = materialize(shared_lines(lines, least_documents), "shared_lines")
+    dropped = lines.join(shared, "line_hash").filter(~F.col("doc_id").eqNullSafe(F.col("last_doc"))).groupBy(
         F.col("doc_id").alias("dropped_doc"), F.col("text_hash").alias("dropped_hash")).agg(
         F.collect_set("position").alias("dropped"))
-    cleaned = documents.join(
+    cleaned = pack_others(documents).join(
         dropped, F.col("doc_id").eqNullSafe(F.col("dropped_doc")) & (F.xxhash64("text") == F.col("dropped_hash")), "left")
     all_lines = _lines(F.col("text"))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped"),
-                       lambda position: F.get(all_lines, position))
-    return cleaned.select(
-        *[c for c in documents.columns if c != "text"],
-        F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.size(all_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
+    # The lines are one value for the inner function, which would split the text again for each line otherwise.
+    joined = F.transform(F.array(all_lines), lambda lines: F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n"))
+    text = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.get(joined, F.lit(0)))
+    counted = cleaned.select("doc_id", PACKED, text.alias("text"), F.size(all_lines).cast("long").alias("n_lines"),
+                             F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    return counted.select(*unpack([c for c in documents.columns if c not in ("n_lines", "n_dropped")]), "n_lines", "n_dropped")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
