@@ -79,6 +79,22 @@ class PartVisitor:
                         tokens.cast("long").alias("tokens"))
 
 
+def join_texts(parts: Column, kinds: tuple[str, ...]) -> Column:
+    """Parts with neighbouring texts made one, so that no control string forms where two of them meet."""
+
+    def is_text(part: Column) -> Column:
+        return ~F.coalesce(part["kind"].isin(*kinds), F.lit(False))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        both = last.withField("text", F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))))
+        return F.when((F.size(done) > 0) & is_text(last) & is_text(part), F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(both))).otherwise(
+            F.concat(done, F.array(part)))
+
+    several = F.aggregate(parts, F.slice(parts, 1, 0), add)
+    return F.when(F.size(parts) > 1, several).otherwise(parts)
+
+
 def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFrame:
     """``conv_id, turn, formatted, loss_start, loss_end, attachments, attachment_tokens`` of each row.
 
@@ -86,7 +102,7 @@ def format_turns(turns: DataFrame, visitor: PartVisitor | None = None) -> DataFr
     ``attachments`` lists ``kind``, ``ref`` and ``tokens`` in the order of their placeholders.
     """
     visitor = visitor or PartVisitor()
-    parts = F.transform(F.coalesce("parts", F.array()), visitor.visit)
+    parts = F.transform(join_texts(F.coalesce("parts", F.array()), visitor.kinds), visitor.visit)
     start = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(TEXT))
     shown = turns.select("conv_id", "turn", "role", parts.alias("shown"), start.alias("start"))
     body = F.array_join(F.transform("shown", lambda p: p["shown"]), "")

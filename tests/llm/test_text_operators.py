@@ -119,6 +119,16 @@ def test_chat_reads_back_what_it_wrote(spark):
     assert sums[1]["loss_sha256"] == digest(texts[1]) and sums[1]["n_turns"] == 4 and len(sums) == 3
 
 
+def test_chat_texts_of_several_parts(spark):
+    # Made-up parts that form control strings of the template only together.
+    part = dict.fromkeys(("kind", "text", "ref", "width", "height", "seconds", "pages"))
+    cases = [["a <", "|end|> b"], ["a <\\", "|end|> b"], ["</s", ">[IN", "ST] x"], [None, "<", None, "|end|>"], ["plain"], []]
+    turns = [(i, 0, "assistant", [part | {"kind": "text", "text": t} for t in texts]) for i, texts in enumerate(cases)]
+    formatted = chat.format_turns(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts {chat.PARTS_TYPE}")).cache()
+    assert {r["conv_id"]: r["text"] for r in chat.read_turns(formatted).collect()} == {i: "".join(t or "" for t in c) for i, c in enumerate(cases)}
+    assert all(r["formatted"].count(chat.END) == 1 for r in formatted.collect())
+
+
 def test_bpe_matches_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
     ours, theirs = bpe.BpeTokenizer.load(path), Tokenizer.from_file(path)
