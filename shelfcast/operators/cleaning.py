@@ -50,7 +50,7 @@ def tag_purchases(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", ts).withColumn("reason", rejection_reason(F.col("ts")))
 
 
-def clean_tagged(tagged: DataFrame) -> DataFrame:
+def clean_tagged(tagged: DataFrame, list_prices: bool = False) -> DataFrame:
     discount = F.least(F.greatest(F.coalesce(F.col("discount"), F.lit(0.0)), F.lit(0.0)), F.col("price"))
     probability = F.least(F.greatest(F.col("purchase_probability"), F.lit(0.0)), F.lit(1.0))
     date = F.to_date(F.col("ts"))
@@ -76,7 +76,7 @@ def clean_tagged(tagged: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "is_weekend": is_weekend("day_of_week"),
-                "effective_price": F.col("price") - F.col("discount"),
+                "effective_price": F.col("price") if list_prices else F.col("price") - F.col("discount"),
             }
         )
         .withColumn("revenue_proxy", F.col("effective_price") * F.col("purchase_probability"))
@@ -84,14 +84,15 @@ def clean_tagged(tagged: DataFrame) -> DataFrame:
     )
 
 
-def clean_purchases(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_purchases(raw: DataFrame, observation: Observation | None = None, list_prices: bool = False) -> DataFrame:
     """Typed, cleaned purchases with calendar parts and effective price.
 
     Drops rows missing a product, category, price, probability or a valid ISO
     event time, and rows with price <= 0. A null discount becomes 0 and is
     clipped to [0, price]; the probability is clipped to [0, 1]. Nothing is
     deduplicated. With an ``observation``, the same scan also counts input and
-    dropped rows (``rows_in``, ``rows_dropped``).
+    dropped rows (``rows_in``, ``rows_dropped``). With ``list_prices`` the discount
+    isn't taken off the effective price.
     """
     tagged = tag_purchases(raw)
     if observation is not None:
@@ -100,7 +101,7 @@ def clean_purchases(raw: DataFrame, observation: Observation | None = None) -> D
             F.count(F.lit(1)).alias("rows_in"),
             F.count_if(F.col("reason").isNotNull()).alias("rows_dropped"),
         )
-    return clean_tagged(tagged.filter(F.col("reason").isNull()))
+    return clean_tagged(tagged.filter(F.col("reason").isNull()), list_prices)
 
 
 def quarantine_purchases(raw: DataFrame) -> DataFrame:

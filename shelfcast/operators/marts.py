@@ -24,6 +24,15 @@ PRODUCT_MONTHLY_COLUMNS = [
     "year", "month", "product_id", "category", "demand", "transaction_count", "avg_price", "revenue_proxy",
 ]
 
+MART_SCHEMAS = {
+    "category_daily": "date date, category string, demand double, avg_price double, log_avg_price double, transaction_count long, "
+                      "avg_discount double, avg_discount_rate double, day_of_week int, month int, is_weekend int, is_holiday_season int",
+    "product_daily": "date date, product_id string, category string, demand double, transaction_count long, avg_price double, "
+                     "avg_discount_rate double, revenue_proxy double, day_of_week int, month int, is_weekend int",
+    "product_monthly": "year int, month int, product_id string, category string, demand double, transaction_count long, "
+                       "avg_price double, revenue_proxy double",
+}
+
 
 def _discount_rate(avg_discount: F.Column, avg_price: F.Column) -> F.Column:
     """clip(avg_discount / avg_price, 0, 1), 0 when the price is 0."""

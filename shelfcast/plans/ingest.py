@@ -1,13 +1,14 @@
 """Ingest jobs: raw purchase log to cleaned purchases and demand marts.
 
 Each function takes a session and the folder holding the input tables and
-returns a DataFrame. Jobs that write a table write it to a new folder of their
-own run below the shared work folder and return the table read back, which
-also cuts the lineage.
+returns a DataFrame. Marts are published under fixed names below the shared work
+folder, where each run replaces them whole; other tables go to a new folder of
+their own run. Jobs return the table read back, which also cuts the lineage.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import with_views
 from shelfcast.operators import cleaning, marts
-from shelfcast.session import new_run_folder
+from shelfcast.session import checkpoint_root, new_run_folder
+from shelfcast.sources.published import publish, read_published
 from shelfcast.sources.storage import write_json, write_table
 from shelfcast.sources.tables import REQUIRED_PURCHASE_COLUMNS, missing_columns, read_purchases
 
@@ -83,20 +85,55 @@ def _checked_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw
 
 
+def marts_place(spark: SparkSession, data_dir: str, list_prices: bool = False) -> str:
+    """Where the marts of a data folder are published; those at list prices have a place of their own."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/shelfcast/marts/{key}/{'list_prices' if list_prices else 'effective_prices'}"
+
+
+def read_mart(spark: SparkSession, place: str, name: str) -> DataFrame:
+    """A published mart (``category_daily``, ``product_daily``, ``product_monthly``), empty if it was never published."""
+    mart = read_published(spark, place, name, marts.MART_SCHEMAS[name])
+    kinds = dict(column.split() for column in marts.MART_SCHEMAS[name].split(", "))
+    return mart.select(*[F.col(column).cast(kind).alias(column) for column, kind in kinds.items()])
+
+
+def _publish(spark: SparkSession, data_dir: str, names: list[str], list_prices: bool = False,
+             observation: Observation | None = None) -> str:
+    """Build marts from the purchase log and replace them together; returns their place."""
+    raw, place, folders = _checked_raw(spark, data_dir), marts_place(spark, data_dir, list_prices), {}
+
+    def category_daily(folder: str) -> None:
+        mart = marts.category_daily(cleaning.clean_purchases(raw, observation, list_prices))
+        write_table(mart, folder, order_by=["date", "category"])
+
+    def product_daily(folder: str) -> None:
+        mart = marts.product_daily(cleaning.clean_purchases(raw, list_prices=list_prices))
+        write_table(mart, folder, order_by=["date", "category", "product_id"])
+        folders["daily"] = folder
+
+    def product_monthly(folder: str) -> None:
+        """Partitioned by year; within the files, rows run by month, category and demand descending."""
+        daily = spark.read.parquet(folders["daily"]) if folders else marts.product_daily(
+            cleaning.clean_purchases(raw, list_prices=list_prices))
+        write_table(marts.product_monthly(daily), folder, order_by=["year", "month", "category", F.col("demand").desc()],
+                    partition_by=["year"])
+
+    writers = {"category_daily": category_daily, "product_daily": product_daily, "product_monthly": product_monthly}
+    publish(spark, place, {name: writers[name] for name in names})
+    return place
+
+
 def build_category_daily_mart(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Whole ingest job: check input, clean, roll up, write in (date, category) order, validate.
+    """Whole ingest job: check input, clean, roll up, replace the published mart, validate.
 
     The dropped-row count and the mart's rule violations are logged; with
     ``strict`` a violation raises.
     """
-    raw = _checked_raw(spark, data_dir)
     observation = Observation("category_daily_cleaning")
-    mart = marts.category_daily(cleaning.clean_purchases(raw, observation))
-    folder = new_run_folder(spark, "category_daily")
-    write_table(mart, f"{folder}/category_daily", order_by=["date", "category"])
+    written = read_mart(spark, _publish(spark, data_dir, ["category_daily"], observation=observation), "category_daily")
     report = observation.get
     log.info("cleaning dropped %s of %s purchase rows", report.get("rows_dropped"), report.get("rows_in"))
-    written = spark.read.parquet(f"{folder}/category_daily")
     violations = {r["rule"]: r["violations"] for r in marts.validate_category_daily(written).collect()}
     log.info("category-daily mart violations: %s", violations)
     if strict and any(violations.values()):
@@ -105,29 +142,30 @@ def build_category_daily_mart(spark: SparkSession, data_dir: str, strict: bool =
 
 
 def build_product_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: raw purchases to the product-daily table in (date, category, product) order."""
-    raw = _checked_raw(spark, data_dir)
-    daily = marts.product_daily(cleaning.clean_purchases(raw))
-    folder = new_run_folder(spark, "product_daily")
-    write_table(daily, f"{folder}/product_daily", order_by=["date", "category", "product_id"])
-    return spark.read.parquet(f"{folder}/product_daily")
+    """Whole job: raw purchases to the published product-daily mart."""
+    return read_mart(spark, _publish(spark, data_dir, ["product_daily"]), "product_daily")
 
 
 def build_product_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job: product-daily rolled up to months, written partitioned by year.
+    """Whole job: product-daily rolled up to months, published partitioned by year."""
+    return read_mart(spark, _publish(spark, data_dir, ["product_monthly"]), "product_monthly")
 
-    Within the files, rows run by month, category and demand descending.
-    """
-    monthly = product_monthly_mart(spark, data_dir)
-    folder = new_run_folder(spark, "product_monthly")
-    write_table(
-        monthly,
-        f"{folder}/product_monthly",
-        order_by=["year", "month", "category", F.col("demand").desc()],
-        partition_by=["year"],
-    )
-    back = spark.read.parquet(f"{folder}/product_monthly")
-    return back.select(F.col("year").cast("int").alias("year"), *[c for c in marts.PRODUCT_MONTHLY_COLUMNS if c != "year"])
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole publishing job: build all three marts, replace them in one step, and return the totals read back from each."""
+    place = _publish(spark, data_dir, list(marts.MART_SCHEMAS))
+    totals = []
+    for name in marts.MART_SCHEMAS:
+        mart = read_mart(spark, place, name)
+        revenue = F.sum("revenue_proxy") if "revenue_proxy" in mart.columns else F.lit(None).cast("double")
+        totals.append(mart.agg(F.lit(name).alias("mart"), F.count("*").alias("rows"), F.sum("demand").alias("demand"),
+                               F.sum("transaction_count").alias("transaction_count"), revenue.alias("revenue")))
+    return totals[0].unionByName(totals[1]).unionByName(totals[2]).select("mart", "rows", "demand", "transaction_count", "revenue")
+
+
+def build_list_price_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ingest job at list prices: all three marts, published apart from those at effective prices; returns the category mart."""
+    return read_mart(spark, _publish(spark, data_dir, list(marts.MART_SCHEMAS), list_prices=True), "category_daily")
 
 
 CLEAN_PURCHASES_SQL = cleaning.CLEAN_PURCHASES_SQL

@@ -7,29 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.sql import with_views
 from shelfcast.operators import insights, marts
 from shelfcast.operators.cleaning import CLEAN_PURCHASES_SQL
-from shelfcast.plans.ingest import category_daily_mart, cleaned, product_daily_mart, product_monthly_mart
+from shelfcast.plans.ingest import category_daily_mart, cleaned, product_daily_mart, product_monthly_mart, read_mart
 
 DEFAULT_TREND_PRODUCT = "SKU-00-000000"
 DEFAULT_TREND_CATEGORY = "Electronics"
 
 
-def top_products(spark: SparkSession, data_dir: str, top_n: int = 10, sort_by: str = "demand") -> DataFrame:
+def _daily(spark: SparkSession, data_dir: str, published: str | None) -> DataFrame:
+    """The product-daily mart: the one published at a place, or built from the purchase log."""
+    return read_mart(spark, published, "product_daily") if published else product_daily_mart(spark, data_dir)
+
+
+def _monthly(spark: SparkSession, data_dir: str, published: str | None) -> DataFrame:
+    return read_mart(spark, published, "product_monthly") if published else product_monthly_mart(spark, data_dir)
+
+
+def top_products(spark: SparkSession, data_dir: str, top_n: int = 10, sort_by: str = "demand",
+                 published: str | None = None) -> DataFrame:
     """Best sellers per category and month with their share of the top group."""
-    return insights.top_products(product_monthly_mart(spark, data_dir), top_n, sort_by)
+    return insights.top_products(_monthly(spark, data_dir, published), top_n, sort_by)
 
 
-def top_products_yearly(spark: SparkSession, data_dir: str, top_n: int = 10, sort_by: str = "demand") -> DataFrame:
+def top_products_yearly(spark: SparkSession, data_dir: str, top_n: int = 10, sort_by: str = "demand",
+                        published: str | None = None) -> DataFrame:
     """Best sellers per category over each whole year."""
-    return insights.top_products_yearly(product_monthly_mart(spark, data_dir), top_n, sort_by)
+    return insights.top_products_yearly(_monthly(spark, data_dir, published), top_n, sort_by)
 
 
-def top_products_summary(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+def top_products_summary(spark: SparkSession, data_dir: str, top_n: int = 10, published: str | None = None) -> DataFrame:
     """Totals, leader and leader share of each month's top products per category."""
-    return insights.top_products_summary(top_products(spark, data_dir, top_n))
+    return insights.top_products_summary(top_products(spark, data_dir, top_n, published=published))
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.dataset_profile(product_daily_mart(spark, data_dir))
+def dataset_profile(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    return insights.dataset_profile(_daily(spark, data_dir, published))
 
 
 def suggest_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +51,8 @@ def approx_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.approx_price_grid(cleaned(spark, data_dir))
 
 
-def available_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.available_periods(product_monthly_mart(spark, data_dir))
+def available_periods(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    return insights.available_periods(_monthly(spark, data_dir, published))
 
 
 def price_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -53,8 +64,8 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_trend(spark: SparkSession, data_dir: str, product_id: str = DEFAULT_TREND_PRODUCT,
-                  category: str = DEFAULT_TREND_CATEGORY) -> DataFrame:
-    return insights.product_trend(product_daily_mart(spark, data_dir), product_id, category)
+                  category: str = DEFAULT_TREND_CATEGORY, published: str | None = None) -> DataFrame:
+    return insights.product_trend(_daily(spark, data_dir, published), product_id, category)
 
 
 _CLEAN = ("clean", CLEAN_PURCHASES_SQL)

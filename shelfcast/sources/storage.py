@@ -23,6 +23,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; an absent folder has none."""
+    fs, hpath = _fs_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another name in one step."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.rename(hpath, _fs_path(spark, target)[1]):
+        raise OSError(f"{path} could not be renamed to {target}")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Changes when files of a table are added, removed or rewritten; reads no data."""
     fs, hpath = _fs_path(spark, path)
