@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import is_holiday_season, uniform_draw
 from shelfcast.operators.cleaning import DataQualityError
-from shelfcast.sources.tables import REQUIRED_HISTORY_COLUMNS, missing_columns
+from shelfcast.sources.tables import OPTIONAL_HISTORY_COLUMNS, REQUIRED_HISTORY_COLUMNS, missing_columns
 
 SERIES = ["store_id", "category"]
 CONFORMED_COLUMNS = [
@@ -35,11 +35,16 @@ def conform_demand_history(history: DataFrame) -> DataFrame:
 
     ``price`` falls back to ``avg_price``; the holiday flag to the month rule;
     the discount rate to clip(avg_discount / price, 0, 1) (0 without a usable
-    discount or price); the count to 1. The raw ``date`` stays as a tie-break.
+    discount or price); the count to 1. These columns may be absent altogether, and one
+    of the two prices too. The raw ``date`` stays as a tie-break.
     """
     missing = missing_columns(history, REQUIRED_HISTORY_COLUMNS)
-    if missing:
-        raise DataQualityError(f"demand history lacks required columns: {missing}")
+    absent = missing_columns(history, list(OPTIONAL_HISTORY_COLUMNS))
+    if missing or {"price", "avg_price"} <= set(absent):
+        raise DataQualityError(f"demand history lacks required columns: {missing or ['price or avg_price']}")
+    history = history.withColumns({name: F.lit(None).cast(OPTIONAL_HISTORY_COLUMNS[name]) for name in absent})
+    if "avg_price" in absent:
+        history = history.withColumn("avg_price", F.col("price"))
     price = F.coalesce(F.col("price"), F.col("avg_price"))
     derived_rate = (
         F.when(
@@ -118,9 +123,11 @@ def demand_lags(conformed: DataFrame, fill: DataFrame | None = None) -> DataFram
     ).drop("_fill")
 
 
-def latest_lags(conformed: DataFrame) -> DataFrame:
+def latest_lags(conformed: DataFrame, with_recent: bool = False) -> DataFrame:
     """Per series: last day, last demand, mean of the last seven rows, last price.
 
+    With ``with_recent`` also these rows' demands, oldest first.
+
     ``row_number`` over a descending order filtered to 7 becomes a
     ``WindowGroupLimit``, so only seven rows per series leave each task.
     """
@@ -131,6 +138,8 @@ def latest_lags(conformed: DataFrame) -> DataFrame:
         F.min_by("demand", "rn").alias("demand_lag1"),
         F.avg("demand").alias("demand_roll7_mean"),
         F.min_by("price", "rn").alias("last_price"),
+        *([F.transform(F.array_sort(F.collect_list(F.struct((-F.col("rn")).alias("back"), "demand"))), lambda row: row["demand"]).alias("recent")]
+          if with_recent else []),
     )
 
 

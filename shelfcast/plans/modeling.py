@@ -22,7 +22,8 @@ from shelfcast.config import BoostingSettings
 from shelfcast.functions.columns import scalar_columns
 from shelfcast.operators import context, features, forecast, models, stats
 from shelfcast.operators.boosting import BoostedTrees
-from shelfcast.operators.panel import demand_lags
+from shelfcast.operators.panel import conform_demand_history, demand_lags, time_split
+from shelfcast.plans.ingest import build_category_daily_mart
 from shelfcast.plans.panel import conformed, fitted, split_rows
 from shelfcast.session import checkpoint_root, materialize, new_run_folder
 from shelfcast.sources.storage import fingerprint, path_exists, read_json, read_text, write_json, write_table, write_text
@@ -66,8 +67,15 @@ def _fitted_tables(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, l
 
 def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
                    ) -> tuple[TrainedModel, DataFrame]:
-    """Fit the demand model on the time-split train rows, save it with its tables, return it and its test predictions."""
-    rows = split_rows(spark, data_dir)
+    """Fit the demand model on the delivered panel and make it the data's latest; returns it and its test predictions."""
+    trained, predictions = fit_and_save(split_rows(spark, data_dir), data_dir, settings)
+    write_text(spark, f"{_model_home(spark, data_dir)}/LATEST", trained.folder)
+    return trained, predictions.select(*FORECAST_COLUMNS)
+
+
+def fit_and_save(rows: DataFrame, source: str, settings: BoostingSettings = BoostingSettings()) -> tuple[TrainedModel, DataFrame]:
+    """Fit on the train rows of a split panel and save the model with its tables; returns it and the scored test rows."""
+    spark = rows.sparkSession
     train = rows.filter(F.col("split") == "train")
     cat_stats, rules, elasticity, vocab = _fitted_tables(train)
     names = features.feature_names(vocab)
@@ -79,14 +87,14 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSetting
         for name, table in (("category_stats", cat_stats), ("price_rules", rules), ("elasticity", elasticity)):
             write_table(table, f"{folder}/{name}")
         test = matrix.filter(F.col("split") == "test")
-        predicted = models.predict(model, test, names).select(*FORECAST_COLUMNS)
+        predicted = models.predict(model, test, names).select(*FORECAST_COLUMNS, "demand_lag1", "demand_roll7_mean")
         write_table(predicted, f"{folder}/test_predictions")
     finally:
         matrix.unpersist()
     predictions = spark.read.parquet(f"{folder}/test_predictions")
     metrics = forecast.forecast_metrics(predictions.withColumn("model", F.lit("model")), ["model"]).first()
     write_json(spark, f"{folder}/metadata.json", {
-        "data_dir": data_dir,
+        "data_dir": source,
         "features": names,
         "vocabulary": [list(v) for v in vocab],
         "metrics": {k: metrics[k] for k in ["n", "n_positive", *forecast.METRIC_NAMES]},
@@ -94,7 +102,6 @@ def train_and_save(spark: SparkSession, data_dir: str, settings: BoostingSetting
         "trees": model.tree_count,
         "trained_at": dt.datetime.now(dt.timezone.utc).isoformat(),
     })
-    write_text(spark, f"{_model_home(spark, data_dir)}/LATEST", folder)
     return TrainedModel(folder, model, names, vocab, cat_stats, rules, elasticity), predictions
 
 
@@ -129,6 +136,17 @@ def train_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def train_from_purchases(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
+    """Whole job from the raw purchase log to a saved forecaster of daily demand per category; returns the scored test rows.
+
+    The category-daily mart is read as the panel of a single store.
+    """
+    mart = build_category_daily_mart(spark, data_dir).withColumn("store_id", F.lit("all"))
+    rows = time_split(materialize(demand_lags(conform_demand_history(mart)), "purchase_panel"))
+    _, predictions = fit_and_save(rows, f"{data_dir} (purchases)", settings)
+    return predictions.select(F.col("day").alias("date"), "category", "demand", "demand_lag1", "demand_roll7_mean", "prediction")
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every panel row (train and test) with the saved model; floored at 0."""
     trained = saved_model(spark, data_dir)

@@ -30,7 +30,12 @@ DEMAND_HISTORY_COLUMNS = [
     "date", "store_id", "category", "price", "avg_price", "avg_discount", "avg_discount_rate",
     "transaction_count", "demand", "day_of_week", "month", "is_weekend", "is_holiday_season",
 ]
-REQUIRED_HISTORY_COLUMNS = ["date", "store_id", "category", "avg_price", "demand", "day_of_week", "month", "is_weekend"]
+REQUIRED_HISTORY_COLUMNS = ["date", "store_id", "category", "demand", "day_of_week", "month", "is_weekend"]
+# Columns that a panel may lack; of the two prices it needs one.
+OPTIONAL_HISTORY_COLUMNS = {
+    "price": "double", "avg_price": "double", "avg_discount": "double", "avg_discount_rate": "double",
+    "transaction_count": "long", "is_holiday_season": "int",
+}
 
 SCENARIO_COLUMNS = [
     "scenario_id", "product_id", "category", "price", "day_of_week", "month", "discount_rate",
