@@ -133,8 +133,9 @@ def match_items(documents: DataFrame, items: DataFrame, slack: int = SLACK) -> D
 
     # The words are one value for the inner functions, which would split the text again for each candidate otherwise.
     found = F.get(F.transform(F.array(words), matches), F.lit(0))
-    return joined.select(*documents.columns, _count_words(F.col("text")).alias("n_words"),
-                         found["phrases"].alias("phrases"), found["near"].alias("near"))
+    # A column of its own, so that it is worked out once for both results.
+    matched = joined.select(*documents.columns, _count_words(F.col("text")).alias("n_words"), found.alias("matches"))
+    return matched.select(*documents.columns, "n_words", "matches.phrases", "matches.near")
 
 
 def _count_words(text: Column) -> Column:
