@@ -7,6 +7,7 @@ whole-stage code generation; none is a Python UDF.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # A valid event time: ISO date, a space or a T, then a 24-hour time with seconds.
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
+# Parts of a date layout in ISO order, each with what follows it there.
+ISO_PARTS = {"yyyy": "-", "MM": "-", "dd": " ", "HH": ":", "mm": ":", "ss": ""}
+
 
 def scalar_columns(one_row: DataFrame) -> dict[str, Column]:
     """The columns of a one-row aggregate as scalar-subquery expressions.
@@ -56,6 +60,26 @@ def iso_timestamp(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATETIME_PATTERN), parsed)
 
 
+def timestamp_in_layout(c: Column | str, layout: str) -> Column:
+    """Parse text that fits ``layout`` as a whole to timestamp_ntz; NULL otherwise, and for times that don't exist.
+
+    A layout such as ``dd/MM/yyyy HH:mm`` names its parts ``yyyy MM dd HH mm ss``, each with
+    all its digits; all else stands for itself. Parts of the time that it lacks are 0.
+    """
+    pattern, groups = "", []
+    for piece in re.split("(yyyy|MM|dd|HH|mm|ss)", layout):
+        if piece in ISO_PARTS:
+            groups.append(piece)
+            pattern += rf"(\d{{{len(piece)}}})"
+        else:
+            pattern += re.escape(piece)
+    if not {"yyyy", "MM", "dd"} <= set(groups) or len(set(groups)) < len(groups):
+        raise ValueError(f"a date layout needs yyyy, MM and dd, and each part once: {layout!r}")
+    iso = "".join(f"${groups.index(part) + 1}{end}" if part in groups else f"00{end}" for part, end in ISO_PARTS.items())
+    text = col_(c)
+    return F.when(text.rlike(f"^{pattern}\\z"), F.regexp_replace(text, f"^{pattern}\\z", iso).try_cast("timestamp_ntz"))
+
+
 def weekday(date_col: Column | str) -> Column:
     """Day of week with Monday = 0 ... Sunday = 6."""
     return F.weekday(col_(date_col)).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfcast.functions.columns import ISO_DATETIME_PATTERN, is_weekend, iso_timestamp, weekday
+from shelfcast.functions.columns import ISO_DATETIME_PATTERN, is_weekend, iso_timestamp, timestamp_in_layout, weekday
 from shelfcast.sources.tables import PURCHASE_COLUMNS, REQUIRED_PURCHASE_COLUMNS, missing_columns
 
 CLEAN_COLUMNS = [
@@ -109,6 +109,16 @@ def quarantine_purchases(raw: DataFrame) -> DataFrame:
     return tag_purchases(raw).filter(F.col("reason").isNotNull()).select(*PURCHASE_COLUMNS, "reason")
 
 
+def reparse_quarantined(quarantined: DataFrame, layouts: list[str]) -> DataFrame:
+    """Quarantined rows plus ``ts``, their time by the first of the further ``layouts`` that fits.
+
+    It is NULL where none fits, and for rows that another rule rejected.
+    """
+    times = [timestamp_in_layout("purchase_timestamp", layout) for layout in layouts]
+    found = F.coalesce(F.lit(None).cast("timestamp_ntz"), *times)
+    return quarantined.withColumn("ts", F.when(F.col("reason") == REASON_TIMESTAMP, found))
+
+
 def raw_from_clean(clean: DataFrame) -> DataFrame:
     """Turn clean rows back into the raw layout (for re-cleaning and replays)."""
     return clean.select(

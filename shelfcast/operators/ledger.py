@@ -3,22 +3,20 @@
 A series is (plan, product_id). Stock carries from one day to the next with
 restocking and lost sales, which no prefix sum can express, so the roll-forward
 is a sequential scan: rows are hash-partitioned by series, sorted within each
-partition, and streamed through ``mapInPandas`` that carries the stock from row
-to row and from batch to batch. No series is ever materialised as one group,
-so a long series costs time, not memory.
+partition, and streamed through ``mapInPandas``, which steps all series of a
+batch together and carries the stock from batch to batch. No series is ever
+materialised as one group, so a long series costs time, not memory.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.config import DEFAULT_ECONOMICS, DEFAULT_GATES, Economics, Gates
 from shelfcast.operators.quantiles import exact_quantiles
+from shelfcast.operators.stock import roll_series
 
 SERIES = ["plan", "product_id"]
 PLAN_NAMES = ["low", "mid", "high", "random", "median", "greedy", "agent_v1"]
@@ -54,46 +52,6 @@ def with_streaks(rows: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> DataFr
     return with_run.withColumns({"penalty": penalty, "bonus": bonus}).drop("_changed", "_run_id")
 
 
-def _roll_stock(opening_stock: int, threshold: int, restock: int, cap: int, unit_cost: float, holding: float,
-                penalty: float):
-    """Row-by-row stock fold over sorted series rows; carries the stock across batches.
-
-    The returned closure captures plain numbers only and is shipped to Python
-    workers by value, so workers need NumPy and pandas but not this package.
-    """
-
-    def roll(batches):
-        current = None
-        stock = opening_stock
-        for pdf in batches:
-            n = len(pdf)
-            opening = np.empty(n, dtype=np.int64)
-            sales = np.empty(n, dtype=np.int64)
-            closing = np.empty(n, dtype=np.int64)
-            plans = pdf["plan"].to_numpy()
-            products = pdf["product_id"].to_numpy()
-            demand = pdf["demand"].to_numpy(dtype=float)
-            for i in range(n):
-                key = (plans[i], products[i])
-                if key != current:
-                    current = key
-                    stock = opening_stock
-                opening[i] = stock
-                d = demand[i]
-                sold = 0 if d <= 0 else min(int(math.ceil(d)), max(0, stock))
-                left = stock - sold
-                if left <= threshold:
-                    left = min(left + restock, cap)
-                sales[i] = sold
-                closing[i] = left
-                stock = left
-            price = pdf["price"].to_numpy(dtype=float)
-            profit = price * sales - unit_cost * sales - holding * closing - penalty * np.maximum(demand - sales, 0.0)
-            yield pdf.assign(opening=opening, sales=sales, closing=closing, profit=profit)
-
-    return roll
-
-
 def inventory_ledger(rows: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> DataFrame:
     """Roll stock forward over each series: opening, sales, closing and daily profit per row."""
     ordered = rows.repartition(*SERIES).sortWithinPartitions(*SERIES, "position")
@@ -106,16 +64,15 @@ def inventory_ledger(rows: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> Da
             T.StructField("profit", T.DoubleType()),
         ]
     )
-    roll = _roll_stock(econ.opening_stock, econ.restock_threshold, econ.restock_amount, econ.max_stock,
-                       econ.unit_cost, econ.holding_cost, econ.stockout_penalty)
-    return ordered.mapInPandas(roll, schema)
+    return ordered.mapInPandas(roll_series(econ), schema)
 
 
-def ledger_totals(ledger: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> DataFrame:
-    """Per series: days, revenue, profit, units, mean and distinct prices, score.
+def ledger_totals(ledger: DataFrame, econ: Economics = DEFAULT_ECONOMICS, scored: bool = True) -> DataFrame:
+    """Per series: days, revenue, profit, units, mean and distinct prices and, if wanted, the score.
 
-    Expects ledger rows that also carry ``penalty`` and ``bonus``.
+    The score needs ledger rows that also carry ``penalty`` and ``bonus``.
     """
+    score = F.sum(F.lit(econ.profit_scale) * F.col("profit") + F.col("penalty") + F.col("bonus")).alias("score")
     return ledger.groupBy(*SERIES).agg(
         F.min_by("category", "position").alias("category"),
         F.count(F.lit(1)).alias("days"),
@@ -124,7 +81,7 @@ def ledger_totals(ledger: DataFrame, econ: Economics = DEFAULT_ECONOMICS) -> Dat
         F.sum("sales").cast("long").alias("units"),
         F.avg("price").alias("mean_price"),
         F.count_distinct("price").alias("distinct_prices"),
-        F.sum(F.lit(econ.profit_scale) * F.col("profit") + F.col("penalty") + F.col("bonus")).alias("score"),
+        *([score] if scored else []),
     )
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sql import with_views
-from shelfcast.operators import ledger, panel, pricing, stats
+from shelfcast.operators import ledger, panel, pricing, scenario_plans, stats
 from shelfcast.plans.ingest import product_daily_mart
 from shelfcast.plans.panel import (
     _FITTED, PRODUCT_DAILY_VIEWS, calibrated_sql, conformed, train_rows,
 )
-from shelfcast.session import new_run_folder
+from shelfcast.session import materialize, new_run_folder
 from shelfcast.sources.storage import write_json, write_table
 from shelfcast.sources.tables import read_price_plans, read_scenarios
 
@@ -83,9 +83,9 @@ def scenario_inputs_from_history(spark: SparkSession, data_dir: str) -> DataFram
     return pricing.scenario_inputs_from_history(panel.latest_lags(conformed(spark, data_dir)))
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ledger.with_streaks(ledger.plan_rows(read_price_plans(spark, data_dir)))
-    return ledger.inventory_ledger(rows)
+def _ledger(spark: SparkSession, data_dir: str, streaks: bool = False) -> DataFrame:
+    rows = ledger.plan_rows(read_price_plans(spark, data_dir))
+    return ledger.inventory_ledger(ledger.with_streaks(rows) if streaks else rows)
 
 
 def inventory_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def price_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.ledger_totals(_ledger(spark, data_dir)).select(
+    return ledger.ledger_totals(_ledger(spark, data_dir, streaks=True)).select(
         "plan", "product_id", "category", "days", "revenue", "profit", "units", "mean_price", "distinct_prices", "score"
     )
 
@@ -110,7 +110,7 @@ def running_plan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.plan_leaderboard(ledger.ledger_totals(_ledger(spark, data_dir)))
+    return ledger.plan_leaderboard(ledger.ledger_totals(_ledger(spark, data_dir), scored=False))
 
 
 def plan_gates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,20 +121,31 @@ def pivot_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.pivot_results(plan_leaderboard(spark, data_dir))
 
 
+def plan_ledger_from_scenarios(spark: SparkSession, data_dir: str, horizon: int = 30, seed: int = 42) -> DataFrame:
+    """Day-by-day ledgers of rule, random and best-price plans for every pricing scenario, written as a table."""
+    plans = scenario_plans.scenario_ledgers(read_scenarios(spark, data_dir), *_fits(spark, data_dir), horizon, seed)
+    return materialize(plans, "scenario_ledgers")
+
+
+def scenario_leaderboard(ledgers: DataFrame) -> DataFrame:
+    """Generated plans compared per category; each scenario is a series."""
+    series = ledgers.withColumns({"product_id": F.col("scenario_id").cast("string"), "position": F.col("day")})
+    return ledger.plan_leaderboard(ledger.ledger_totals(series, scored=False))
+
+
 RESULT_COLUMNS = ["section", "model", "category", "metric", "value", "passed"]
 
 
-def pricing_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long results table: pricing metrics per (plan, category) and the curve audit per category."""
-    board = plan_leaderboard(spark, data_dir)
+def plan_results(board: DataFrame, section: str) -> DataFrame:
+    """The metrics of a leaderboard as long results rows of one section."""
     gated = board.join(ledger.plan_gates(board).drop("mean_profit"), ["plan", "category"])
     none = F.lit(None).cast("boolean")
 
     def metric(name: str, value: F.Column, passed: F.Column) -> F.Column:
         return F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"), passed.alias("passed"))
 
-    pricing_rows = gated.select(
-        F.lit("pricing").alias("section"),
+    return gated.select(
+        F.lit(section).alias("section"),
         F.col("plan").alias("model"),
         "category",
         F.inline(
@@ -147,6 +158,16 @@ def pricing_results(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         ),
     )
+
+
+def pricing_results(spark: SparkSession, data_dir: str, generated: DataFrame | None = None) -> DataFrame:
+    """Long results table: metrics per (plan, category) and the curve audit per category.
+
+    Ledgers of ``generated`` plans have a section of their own, apart from recorded plans of the same name.
+    """
+    results = plan_results(plan_leaderboard(spark, data_dir), "pricing")
+    if generated is not None:
+        results = results.unionByName(plan_results(scenario_leaderboard(generated), "generated_pricing"))
     audit = monotonicity_audit(spark, data_dir).select(
         F.lit("curve").alias("section"),
         F.lit("context_demand").alias("model"),
@@ -155,17 +176,22 @@ def pricing_results(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("violation_rate").alias("value"),
         "passed",
     )
-    return pricing_rows.unionByName(audit)
+    return results.unionByName(audit)
 
 
-def pricing_benchmark(spark: SparkSession, data_dir: str, run_tag: str | None = None) -> DataFrame:
-    """Whole pricing evaluation: writes the results under a run tag, partitioned by section, with JSON metadata."""
+def pricing_benchmark(spark: SparkSession, data_dir: str, run_tag: str | None = None, with_generated: bool = False) -> DataFrame:
+    """Whole pricing evaluation: writes the results under a run tag, partitioned by section, with JSON metadata.
+
+    ``with_generated`` also compares the plans that ``plan_ledger_from_scenarios`` makes.
+    """
     run_tag = run_tag or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
     folder = new_run_folder(spark, "pricing_benchmark")
-    results = pricing_results(spark, data_dir).withColumn("run_tag", F.lit(run_tag))
+    generated = plan_ledger_from_scenarios(spark, data_dir) if with_generated else None
+    results = pricing_results(spark, data_dir, generated).withColumn("run_tag", F.lit(run_tag))
     write_table(results, f"{folder}/results", partition_by=["run_tag", "section"])
     write_json(spark, f"{folder}/run_metadata.json",
-               {"run_tag": run_tag, "data_dir": data_dir, "sections": ["pricing", "curve"]})
+               {"run_tag": run_tag, "data_dir": data_dir,
+                "sections": ["pricing", *(["generated_pricing"] if with_generated else []), "curve"]})
     back = spark.read.parquet(f"{folder}/results")
     return back.select(*RESULT_COLUMNS)
 
@@ -197,6 +223,19 @@ _SCENARIO_CONTEXT = _FITTED + [
             "FROM pricing_scenarios s JOIN ctx USING (category, day_of_week)"),
 ]
 
+RULE_PRICES_BODY = """
+SELECT category, rule, price_idx, 25.0 + CAST(price_idx AS DOUBLE) * 25.0 AS price FROM (
+  SELECT c.category, r.rule,
+    CAST(CASE r.rule WHEN 'low' THEN 0 WHEN 'mid' THEN 19 WHEN 'high' THEN 38
+         ELSE CASE WHEN s.median_price IS NULL THEN 19
+                   ELSE least(greatest(ceil((s.median_price - 25.0) / 25.0 - 0.5), 0), 38) END END AS INTEGER)
+      AS price_idx
+  FROM (SELECT DISTINCT category FROM pricing_scenarios) c
+  CROSS JOIN (VALUES ('low'), ('mid'), ('high'), ('median')) r(rule)
+  LEFT JOIN (SELECT * FROM stats WHERE category IS NOT NULL) s USING (category)
+)
+"""
+
 SNAP_TO_GRID_SQL = """
 SELECT scenario_id, price, idx AS price_idx, 25.0 + CAST(idx AS DOUBLE) * 25.0 AS grid_price
 FROM (SELECT *, CAST(least(greatest(ceil((price - 25.0) / 25.0 - 0.5), 0), 38) AS INTEGER) AS idx
@@ -245,6 +284,45 @@ SELECT scenario_id, price_idx, price, demand, sales, profit FROM (
 """,
 )
 
+# Reference SQL (DuckDB): thirty-day ledgers of the generated plans but for the random one.
+PLAN_LEDGER_FROM_SCENARIOS_SQL = with_views(
+    _SCENARIO_CONTEXT + [
+        ("weekly", _context_view("SELECT category, CAST(range AS INTEGER) AS day_of_week "
+                                 "FROM (SELECT DISTINCT category FROM pricing_scenarios) CROSS JOIN range(7)")),
+        ("curve", "SELECT w.category, w.day_of_week, g.price_idx, g.price, "
+                  + calibrated_sql("w.raw", "g.price", "w.el_median", "w.el_beta") + " AS demand FROM weekly w CROSS JOIN grid g"),
+        ("open_rules", f"SELECT category, rule, price_idx FROM ({RULE_PRICES_BODY}) UNION ALL "
+                  "SELECT DISTINCT category, 'greedy', CAST(NULL AS INTEGER) FROM pricing_scenarios"),
+    ],
+    f"""
+SELECT * FROM (
+  WITH RECURSIVE days AS (
+    SELECT r.rule AS plan, s.scenario_id, 0 AS day, s.product_id, s.category, CAST((s.day_of_week + 6) % 7 AS INTEGER) AS day_of_week,
+      r.price_idx AS rule_idx, 0 AS price_idx, 0.0::DOUBLE AS price, 0.0::DOUBLE AS demand, 0::BIGINT AS opening, 0::BIGINT AS sales,
+      s.inventory AS closing
+    FROM pricing_scenarios s JOIN open_rules r USING (category)
+    UNION ALL
+    SELECT plan, scenario_id, day + 1, product_id, category, day_of_week, rule_idx, price_idx, price, demand, opening, sales,
+      CASE WHEN opening - sales <= 20 THEN least(opening - sales + 100, 500) ELSE opening - sales END
+    FROM (
+      SELECT *, row_number() OVER (PARTITION BY plan, scenario_id
+        ORDER BY {_profit_sql('price', 'demand', 'sales', 'opening')} DESC, price_idx) AS choice
+      FROM (
+        SELECT d.plan, d.scenario_id, d.day, d.product_id, d.category, c.day_of_week, d.rule_idx, c.price_idx, c.price, c.demand,
+          d.closing AS opening, {_sales_sql('c.demand', 'd.closing')} AS sales
+        FROM days d JOIN curve c ON c.category = d.category AND c.day_of_week = (d.day_of_week + 1) % 7
+          AND c.price_idx = coalesce(d.rule_idx, c.price_idx)
+        WHERE d.day < 30
+      )
+    ) WHERE choice = 1
+  )
+  SELECT plan, scenario_id, day, product_id, category, day_of_week, price_idx, price, demand, opening, sales, closing,
+    {_profit_sql('price', 'demand', 'sales', 'closing')} AS profit
+  FROM days WHERE day > 0
+)
+""",
+)
+
 # Reference SQL (DuckDB): best grid price per scenario; product elasticity where the product's fit is usable.
 PRODUCT_BEST_PRICE_SQL = with_views(
     _SCENARIO_CONTEXT + PRODUCT_DAILY_VIEWS + [
@@ -300,21 +378,7 @@ SELECT scenario_id, greatest(2.0 - 0.8 * (price - 25.0) + 10.0 * sin(day_of_week
 FROM pricing_scenarios
 """
 
-RULE_PRICES_SQL = with_views(
-    _FITTED,
-    """
-SELECT category, rule, price_idx, 25.0 + CAST(price_idx AS DOUBLE) * 25.0 AS price FROM (
-  SELECT c.category, r.rule,
-    CAST(CASE r.rule WHEN 'low' THEN 0 WHEN 'mid' THEN 19 WHEN 'high' THEN 38
-         ELSE CASE WHEN s.median_price IS NULL THEN 19
-                   ELSE least(greatest(ceil((s.median_price - 25.0) / 25.0 - 0.5), 0), 38) END END AS INTEGER)
-      AS price_idx
-  FROM (SELECT DISTINCT category FROM pricing_scenarios) c
-  CROSS JOIN (VALUES ('low'), ('mid'), ('high'), ('median')) r(rule)
-  LEFT JOIN (SELECT * FROM stats WHERE category IS NOT NULL) s USING (category)
-)
-""",
-)
+RULE_PRICES_SQL = with_views(_FITTED, RULE_PRICES_BODY)
 
 SCENARIO_INPUTS_FROM_HISTORY_SQL = with_views(
     _FITTED[:2],

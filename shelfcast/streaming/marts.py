@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +32,9 @@ GRAINS = {
 }
 
 
-def partial_sums(clean: DataFrame, grain: str) -> DataFrame:
+def partial_sums(clean: DataFrame, grain: str, *split_by: Column) -> DataFrame:
     """Additive sums per mart key; summing them again over any split of the rows gives the same totals."""
-    return clean.groupBy(*GRAINS[grain]).agg(
+    return clean.groupBy(*GRAINS[grain], *split_by).agg(
         F.sum("purchase_probability").alias("demand_sum"),
         F.sum("effective_price").alias("price_sum"),
         F.count(F.lit(1)).alias("rows"),

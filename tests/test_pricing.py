@@ -1,8 +1,11 @@
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.config import LinearDemand
-from shelfcast.operators import ledger, pricing
+from shelfcast.operators import ledger, pricing, scenario_plans
 from shelfcast.plans import pricing as jobs
 from tests.oracle import assert_same
 
@@ -143,3 +146,58 @@ def test_product_best_price_uses_own_fit_only_where_usable(spark):
     assert got[3]["demand"] == pytest.approx(bent(got[3]["price"], 100.0, -0.2))
     grid = pricing.price_grid(spark).collect()
     assert len(grid) == 39 and all(0 <= got[i]["price_idx"] <= 38 for i in got)
+
+
+def _daily_ledger(rows, opening=100):
+    """Stock rolled forward one row at a time."""
+    out, stock = [], opening
+    for demand in rows:
+        sales = 0 if demand <= 0 else min(math.ceil(demand), max(0, stock))
+        left = stock - sales
+        closing = min(left + 100, 500) if left <= 20 else left
+        out.append((stock, sales, closing))
+        stock = closing
+    return out
+
+
+def test_ledger_of_uneven_series_equals_a_row_by_row_fold(spark):
+    draw = random.Random(5)
+    demands = {f"sku{i}": [draw.choice([0.0, -3.0, draw.uniform(0, 90)]) for _ in range(length)]
+               for i, length in enumerate([1, 2, 700, 30, 30, 7])}
+    rows = [("p", sku, "Books", day, 50.0, demand) for sku, series in demands.items() for day, demand in enumerate(series)]
+    plans = spark.createDataFrame(rows, "plan string, product_id string, category string, day int, price double, demand double")
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+    try:
+        got = ledger.inventory_ledger(ledger.plan_rows(plans)).orderBy("product_id", "position").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    for sku, series in demands.items():
+        assert [(r["opening"], r["sales"], r["closing"]) for r in got if r["product_id"] == sku] == _daily_ledger(series)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_generated_plans_match_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    made = jobs.plan_ledger_from_scenarios(spark, data_dir)
+    assert_same(made.filter("plan != 'random'"), data_dir, jobs.PLAN_LEDGER_FROM_SCENARIOS_SQL)
+    curves = jobs.demand_curves(spark, data_dir)
+    first = made.filter("plan = 'random' AND day = 1").join(curves.withColumnRenamed("demand", "expected"), ["scenario_id", "price_idx"])
+    assert first.count() == first.filter("demand = expected").count() == made.select("scenario_id").distinct().count()
+
+
+def test_random_plans_use_every_level_alike_and_ignore_the_layout(spark, sf_mid):
+    made = jobs.plan_ledger_from_scenarios(spark, sf_mid).filter("plan = 'random'")
+    shares = [r["count"] / made.count() for r in made.groupBy("price_idx").count().collect()]
+    assert len(shares) == 39 and max(abs(share - 1 / 39) for share in shares) < 0.005
+    scenarios = jobs.read_scenarios(spark, sf_mid).repartition(5, "price")
+    again = scenario_plans.scenario_ledgers(scenarios, *jobs._fits(spark, sf_mid)).filter("plan = 'random'")
+    chosen = ["scenario_id", "day", "price_idx", "closing"]
+    assert made.select(*chosen).exceptAll(again.select(*chosen)).isEmpty()
+
+
+def test_benchmark_keeps_generated_plans_apart(spark, sf_small):
+    sections = jobs.pricing_benchmark(spark, sf_small, with_generated=True).groupBy("section").agg(F.collect_set("model").alias("m"))
+    models = {r["section"]: set(r["m"]) for r in sections.collect()}
+    assert models["generated_pricing"] == {"low", "mid", "high", "median", "random", "greedy"}
+    assert set(models) == {"pricing", "generated_pricing", "curve"}

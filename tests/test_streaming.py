@@ -1,12 +1,14 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.columns import timestamp_in_layout
 from shelfcast.operators import cleaning, marts
 from shelfcast.plans import incremental
 from shelfcast.plans.ingest import CATEGORY_DAILY_MART_SQL
-from shelfcast.sources.tables import read_purchases
+from shelfcast.sources.tables import PURCHASES_SCHEMA, read_purchases
 from shelfcast.streaming.marts import read_stream_mart, read_stream_quarantine, start_daily_mart_stream
 from tests.oracle import assert_same
 
@@ -97,3 +99,67 @@ def test_incremental_refresh_retried_after_a_stop(spark, odd_dir, monkeypatch):
             pass
     mart = incremental.refresh_category_daily(spark, raw, state)
     assert_same(mart, odd_dir, CATEGORY_DAILY_MART_SQL)
+
+
+def _purchase(number, time, received, probability=0.5, product="sku", price=10.0):
+    return (f"t{number}", product, "Books", price, 0.0, time, probability, received)
+
+
+def test_rows_that_arrive_at_the_last_time_seen_count_once(spark):
+    state = tempfile.mkdtemp(prefix="incremental-")
+    early, last = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    rows = [_purchase(1, "2024-01-01 10:00:00", early), _purchase(2, "2024-01-01 11:00:00", last)]
+    first = incremental.refresh_category_daily(spark, spark.createDataFrame(rows, PURCHASES_SCHEMA), state)
+    assert first.first()["transaction_count"] == 2
+    # Rows become visible later, but with the arrival time up to which the first run had read.
+    rows += [_purchase(3, "2024-01-01 12:00:00", last), _purchase(4, "2024-01-02 12:00:00", last)]
+    for _ in range(2):
+        mart = incremental.refresh_category_daily(spark, spark.createDataFrame(rows, PURCHASES_SCHEMA), state)
+        assert [(r["transaction_count"], r["demand"]) for r in mart.orderBy("date").collect()] == [(3, 1.5), (1, 0.5)]
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_replayed_mart_matches_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(incremental.replay_quarantine(spark, data_dir), data_dir, incremental.REPLAY_QUARANTINE_SQL)
+
+
+def test_replay_without_layouts_leaves_the_plain_mart(spark, odd_dir):
+    assert_same(incremental.replay_quarantine(spark, odd_dir, layouts=[]), odd_dir, CATEGORY_DAILY_MART_SQL)
+
+
+def test_replaying_again_changes_nothing(spark):
+    # Rejected rows made up for the test: day first, an impossible day, US order, a missing product, a price of 0.
+    arrived = dt.datetime(2024, 5, 1)
+    texts = ["03/04/2024 09:05", "31/02/2024 09:05", "04/13/2024 09:05", "03/04/2024 09:05\n", "03/04/2024 24:00"]
+    rows = [_purchase(0, "2024-04-03 08:00:00", arrived), *[_purchase(i + 1, text, arrived) for i, text in enumerate(texts)],
+            _purchase(8, texts[0], arrived, product=None), _purchase(9, texts[0], arrived, price=0.0)]
+    raw = spark.createDataFrame(rows, PURCHASES_SCHEMA)
+    state = tempfile.mkdtemp(prefix="incremental-")
+    incremental.refresh_category_daily(spark, raw, state, until=dt.datetime(2024, 6, 1), keep_rejected=True)
+    assert incremental.replay_rejected(spark, state, ["dd/MM/yyyy HH:mm"]) == {"recovered": 1, "remaining": 4}
+    merged = incremental.current_mart(spark, state).collect()
+    assert [(r["date"], r["transaction_count"]) for r in merged] == [(dt.date(2024, 4, 3), 2)]
+    assert incremental.replay_rejected(spark, state, ["dd/MM/yyyy HH:mm"]) == {"recovered": 0, "remaining": 4}
+    assert incremental.current_mart(spark, state).collect() == merged
+    # A further layout recovers one more row later; rows that arrive afterwards are still merged.
+    assert incremental.replay_rejected(spark, state, ["dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm"]) == {"recovered": 1, "remaining": 3}
+    late = raw.unionByName(spark.createDataFrame([_purchase(10, "2024-04-03 20:00:00", dt.datetime(2024, 6, 2))], PURCHASES_SCHEMA))
+    counts = {r["date"]: r["transaction_count"] for r in incremental.refresh_category_daily(spark, late, state).collect()}
+    assert counts == {dt.date(2024, 4, 3): 3, dt.date(2024, 4, 13): 1}
+
+
+def test_replay_keeps_rows_of_the_last_arrival_time(spark):
+    # Made-up rows: the replay touches a day that also has a row of the latest arrival time.
+    rows = [_purchase(1, "03/04/2024 09:05", dt.datetime(2024, 5, 1)), _purchase(2, "2024-04-03 10:00:00", dt.datetime(2024, 5, 2))]
+    raw, state = spark.createDataFrame(rows, PURCHASES_SCHEMA), tempfile.mkdtemp(prefix="incremental-")
+    incremental.refresh_category_daily(spark, raw, state, keep_rejected=True)
+    incremental.replay_rejected(spark, state, ["dd/MM/yyyy HH:mm"])
+    assert incremental.current_mart(spark, state).first()["transaction_count"] == 2
+    assert incremental.refresh_category_daily(spark, raw, state, keep_rejected=True).first()["transaction_count"] == 2
+
+
+def test_layouts_need_a_whole_date():
+    for layout in ["HH:mm", "dd/MM", "dd/MM/yyyy dd"]:
+        with pytest.raises(ValueError, match="layout"):
+            timestamp_in_layout("purchase_timestamp", layout)
