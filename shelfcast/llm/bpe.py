@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -27,14 +29,20 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from shelfcast.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Characters of text whose words are held at once.
 PIECE_CHARS = 2_000_000
-#: Encoded words kept by a task; the table starts anew when full.
-CACHED_WORDS = 300_000
+#: Characters of the encoded words that a task keeps; the table starts anew when full.
+CACHED_CHARS = 3_000_000
+#: Latin to Cyrillic, punctuation, kana, ideographs, hangul and older symbols: here all versions of the Unicode tables agree.
+STABLE_TEXT = ("\x00-\u036e\u0391-\u0527\u0905-\u0939\u1e00-\u1eff\u2010-\u205e\u20a0-\u20b5\u2190-\u23e8\u2500-\u26ff"
+               "\u3000-\u3029\u3041-\u3096\u30a1-\u30fe\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uffbe\U0001f300-\U0001f320\U0001f600-\U0001f640")
+UNSTABLE = re.compile(f"[^{STABLE_TEXT}]")
+SPACED = regex.compile(r"\S+")
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -45,6 +53,18 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+@cache
+def library_splitter(pattern: str) -> tuple[normalizers.Normalizer, pre_tokenizers.PreTokenizer]:
+    return (normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]),
+            pre_tokenizers.Split(Regex(pattern), "removed", invert=True))
+
+
+def library_words(pattern: str, text: str) -> list[str]:
+    """Words of a text without spaces by the ``tokenizers`` library, whose tables of letters, cases and accents are its own."""
+    normalizer, splitter = library_splitter(pattern)
+    return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+
 class BpeTokenizer:
     """Encodes texts to token ids and back."""
 
@@ -61,8 +81,10 @@ class BpeTokenizer:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks, self.merged = keys[order], order, pairs[order, 2]
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.word_pattern = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.word_pattern = regex.compile(self.pattern)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.known_chars = 0
 
     @classmethod
     def load(cls, path: str) -> BpeTokenizer:
@@ -79,17 +101,26 @@ class BpeTokenizer:
         return found + self._plain_words(text[start:] if start else text)
 
     def _plain_words(self, text: str) -> list[str]:
+        if not UNSTABLE.search(text):
+            return self._stable_words(text)
+        stretches = SPACED.findall(text)
+        return list(chain.from_iterable(
+            library_words(self.pattern, s) if UNSTABLE.search(s) else self._stable_words(s) for s in stretches))
+
+    def _stable_words(self, text: str) -> list[str]:
         # Each character is lowered by itself, so a capital sigma that ends a word doesn't become a final one.
         return self.word_pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode the words that aren't known yet, all at once."""
-        if len(self.known) > CACHED_WORDS:
+        if self.known_chars > CACHED_CHARS:
             self.known.clear()
+            self.known_chars = 0
         if not self.known:
             self.known.update({t: (i,) for t, i in self.special.items()})
         new = sorted(set(words).difference(self.known))
         if new:
+            self.known_chars += sum(map(len, new))
             self.known.update(zip(new, self._merge([w.encode("utf-8", "surrogatepass") for w in new])))
 
     def _merge(self, words: list[bytes]) -> Iterator[tuple[int, ...]]:

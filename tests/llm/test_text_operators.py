@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -162,3 +163,24 @@ def test_decontamination_finds_capital_sigma_before_punctuation(spark):
     items = spark.createDataFrame([(1, "ΛΟΓΟΣ ΝΟΜΟΣ ΤΟΠΟΣ"), (2, "Σ ΛΟΓΟΣ")], "item_id long, text string")
     found = contamination.summarise_matches(contamination.match_items(docs, items)).collect()
     assert {r["doc_id"]: r["n_hit"] for r in found} == {0: 3, 1: 2}
+
+
+def test_bpe_splits_characters_of_all_ages_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
+    ours, theirs = bpe.BpeTokenizer.load(path), Tokenizer.from_file(path)
+    theirs.no_truncation()
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    # Text made up for the test: every character that is split without the library, then random mixes of all characters.
+    texts = [f"a{c}́ {c}b{c}" for c in characters if not bpe.UNSTABLE.match(c)]
+    draw = random.Random(3)
+    texts += ["".join(draw.choice(characters) if draw.random() < 0.5 else draw.choice(" ab'sZ1.") for _ in range(40)) for _ in range(5000)]
+    expected = theirs.encode_batch(texts, add_special_tokens=False)
+    assert [text for text, ids, other in zip(texts, ours.encode(texts), expected) if ids != other.ids] == []
+
+
+def test_bpe_keeps_few_characters_of_long_words(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHARS", 1_000)
+    tokenizer = bpe.load_tokenizer()
+    for number in range(20):
+        tokenizer.learn(["語" * (400 + number)])
+        assert sum(map(len, tokenizer.known)) < 2_500
