@@ -173,3 +173,28 @@ def product_trend(daily: DataFrame, product_id: str, category: str) -> DataFrame
         .orderBy("date")
     )
 
+
+def discount_payoff(clean: DataFrame) -> DataFrame:
+    """Sale rate and revenue of discounted purchases against full-price ones of the same product and month, per category.
+
+    Months in which a product sold at one kind of price only aren't compared. Each product and
+    month weighs as much as it has discounted purchases, on both sides.
+    """
+    discounted = F.col("discount") > 0
+    cells = clean.groupBy("product_id", "category", "year", "month").agg(
+        F.count_if(discounted).alias("n"),
+        F.count_if(~discounted).alias("full_price_rows"),
+        F.sum(F.when(discounted, F.col("purchase_probability"))).alias("sales"),
+        F.sum(F.when(discounted, F.col("revenue_proxy"))).alias("revenue"),
+        F.avg(F.when(~discounted, F.col("purchase_probability"))).alias("full_price_sale_rate"),
+        F.avg(F.when(~discounted, F.col("revenue_proxy"))).alias("full_price_revenue"),
+    ).filter("n > 0 AND full_price_rows > 0")
+    total = F.sum("n")
+    return cells.groupBy("category").agg(
+        F.count(F.lit(1)).alias("cells"),
+        total.alias("discounted_rows"),
+        (F.sum("sales") / total).alias("sale_rate"),
+        (F.sum(F.col("full_price_sale_rate") * F.col("n")) / total).alias("full_price_sale_rate"),
+        (F.sum("revenue") / total).alias("revenue"),
+        (F.sum(F.col("full_price_revenue") * F.col("n")) / total).alias("full_price_revenue"),
+    )

@@ -43,6 +43,11 @@ def dataset_profile(spark: SparkSession, data_dir: str, published: str | None =
     return insights.dataset_profile(_daily(spark, data_dir, published))
 
 
+def discount_payoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether discounted purchases sell better than full-price ones of the same product and month, per category."""
+    return insights.discount_payoff(cleaned(spark, data_dir))
+
+
 def suggest_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.suggest_price_grid(category_daily_mart(spark, data_dir))
 
@@ -180,3 +185,15 @@ WHERE product_id = '{DEFAULT_TREND_PRODUCT}' AND category = '{DEFAULT_TREND_CATE
 ORDER BY date
 """,
 )
+
+# Reference SQL (DuckDB): discounted against full-price purchases within each product and month.
+DISCOUNT_PAYOFF_SQL = with_views([("clean", CLEAN_PURCHASES_SQL)], """
+SELECT d.category, count(DISTINCT (d.product_id, d.year, d.month)) AS cells, count(*) AS discounted_rows,
+  avg(d.purchase_probability) AS sale_rate, avg(f.sale_rate) AS full_price_sale_rate,
+  avg(d.revenue_proxy) AS revenue, avg(f.revenue) AS full_price_revenue
+FROM clean d JOIN (
+  SELECT product_id, category, year, month, avg(purchase_probability) AS sale_rate, avg(revenue_proxy) AS revenue
+  FROM clean WHERE NOT discount > 0 GROUP BY ALL
+) f USING (product_id, category, year, month)
+WHERE d.discount > 0 GROUP BY d.category
+""")

@@ -15,6 +15,7 @@ CASES = [
     (jobs.price_histogram, jobs.PRICE_HISTOGRAM_SQL),
     (jobs.monthly_revenue, jobs.MONTHLY_REVENUE_SQL),
     (jobs.product_trend, jobs.PRODUCT_TREND_SQL),
+    (jobs.discount_payoff, jobs.DISCOUNT_PAYOFF_SQL),
 ]
 
 
