@@ -118,9 +118,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(test) -> Column:
         return F.size(F.filter("found", test)).cast("long")
 
+    def of_kind(kind: int):
+        # One parameter only: a second one would take the span's place in the array.
+        return lambda s: s["kind"] == kind
+
     return found.select(
         "doc_id",
-        *[count(lambda s, i=i: s["kind"] == i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)],
+        *[count(of_kind(i)).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)],
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),

@@ -88,6 +88,15 @@ def test_secrets(spark):
     assert not any(r["found"][0]["live"] for r in secrets.scan_secrets(copied).collect())
 
 
+def test_secrets_counted_by_kind(spark, tmp_path):
+    # All credentials here are made up. Kinds come in another order than they are listed, and some more than once.
+    text = f"{'f' * 24} token=abcdefgh {'e' * 25} AKIA{'X' * 16} {'d' * 26}"
+    docs = spark.createDataFrame([(1, text, "s1"), (2, None, "s1")], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    counted = {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"]) for r in secrets.secret_scan(spark, str(tmp_path)).collect()}
+    assert counted == {1: (1, 1, 3), 2: (0, 0, 0)}
+
+
 def test_secrets_behind_quotes_and_signs(spark):
     # Made-up credential in made-up settings.
     key = "Abcdefghijk0123456789ABCDEFGHijklm/+nopq"
