@@ -100,8 +100,8 @@ class BoostingSettings:
     patience: int = 50
     validation_tail: float = 0.1
     seed: int = 42
-    #: Training rows that one task holds, at about 60 bytes each.
-    task_rows: int = 4_000_000
+    #: Training rows from which on they are spread over several tasks.
+    task_rows: int = 1_000_000
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,10 @@
 """Gradient-boosted trees with Tweedie loss, for counts with many zeros such as daily demand.
 
-Training rows stay spread over the tasks of one barrier stage, each about
-``task_rows`` rows, as small bin numbers in memory. For every level of a tree, the
-tasks add up their histograms of gradients and take the same best splits from the
-sum, so all of them grow the same trees without a job for each. Data that fits
-into one task needs no exchange; with several, each exchange takes about a second.
-A lost executor makes Spark run the stage again from the written feature table.
+Training rows are kept as small bin numbers. Up to ``task_rows`` of them are fitted in one
+task, without any exchange. More are spread over tasks, and each level of a tree is then one
+job: the tasks count their histograms of gradients, and the best splits come from the sum.
+The rows and their scores are cached between the jobs; what an executor loses is computed
+again from the written feature table and the trees so far.
 
 Which rows a tree sees follows from a hash of the row's keys and the tree's number, so
 a seed gives the same model however the rows are spread, up to rounding in
@@ -14,14 +13,14 @@ the sums of several tasks.
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import BarrierTaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,14 @@ LOWEST_SCORE = -20.0
 LEAST_GAIN = 1e-9
 #: Rows whose bins are counted at once.
 CHUNK_ROWS = 1 << 16
-Gather = Callable[[np.ndarray], np.ndarray]
+#: Parts into which as many rows as fit one task are cut where rows are spread: a job a level pays only with many tasks at work.
+PARTS_OF_TASK = 4
+#: Values that features counted together may take.
+MOST_CELLS = 4096
+#: Trees after which the scores of spread rows are computed from the start again, so that no job has to carry a long lineage.
+REPLAY_TREES = 50
+#: A split: node, feature, highest bin that goes left, number of the left child; the right one follows it.
+Cut = tuple[int, int, int, int]
 
 
 def tweedie_gradients(demand: np.ndarray, score: np.ndarray, power: float) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +62,27 @@ def _draw(keys: np.ndarray, number: int) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) / 2.0**64
 
 
+def _bundle(codes: np.ndarray, most_cells: int) -> list[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Features whose bins take few values together share one code, so that a row is counted once for all of them.
+
+    Each bundle has its features, a code for each row, and the features' bins of each code.
+    """
+    bundles: list[tuple[list[int], np.ndarray, np.ndarray]] = []
+    for feature, column in enumerate(codes.T):
+        for i, (members, joint, cells) in enumerate([*bundles, ([], np.zeros(len(codes), np.uint16), np.zeros((1, 0), np.uint8))]):
+            pairs = joint.astype(np.int32) * 256 + column
+            found = np.flatnonzero(np.bincount(pairs, minlength=1))
+            if len(found) > most_cells and members:
+                continue
+            number = np.zeros(len(cells) * 256, np.uint16)
+            number[found] = np.arange(len(found))
+            bundles[i:i + 1] = [([*members, feature], number[pairs], np.column_stack([cells[found // 256], found % 256]).astype(np.uint8))]
+            break
+    return bundles
+
+
 class _Rows:
-    """One task's training rows: bin numbers, demand, scores so far."""
+    """One task's training rows: bin numbers, demand, scores so far and, while a tree grows, the rows in each of its leaves."""
 
     def __init__(self, batches: Iterator[pa.RecordBatch], edges: list[np.ndarray], settings: BoostingSettings):
         parts = [(np.zeros((0, len(edges)), np.uint8), np.zeros(0), np.zeros(0, np.uint64), np.zeros(0, bool))]
@@ -65,22 +90,148 @@ class _Rows:
             codes = [np.searchsorted(edge, batch.column(f"f{i}").to_numpy()) for i, edge in enumerate(edges)]
             parts.append((np.column_stack(codes).astype(np.uint8), np.maximum(batch.column("demand").to_numpy(), 0.0),
                           batch.column("row_key").to_numpy().view(np.uint64), batch.column("is_validation").to_numpy(zero_copy_only=False)))
-        self.codes, self.demand, self.keys, self.tail = map(np.concatenate, zip(*parts))
-        self.bins = max(map(len, edges)) + 1
+        codes, self.demand, self.keys, self.tail = map(np.concatenate, zip(*parts))
+        self.bundles = _bundle(codes, min(MOST_CELLS, len(codes) // 16))
+        self.shape = len(edges), max(map(len, edges)) + 1
         self.score = np.zeros(len(self.demand))
         self.settings = settings
-
-    def histograms(self, rows: np.ndarray, leaf: np.ndarray, leaves: int, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Number of rows and sums of gradient and curvature, by leaf, feature and bin."""
-        width = self.codes.shape[1]
-        shape, first = (3, leaves, width, self.bins), np.arange(width) * self.bins
-        sums = np.zeros((3, leaves * width * self.bins))
-        for start in range(0, len(rows), CHUNK_ROWS):
-            part = rows[start:start + CHUNK_ROWS]
-            cells = (self.codes[part] + (first + leaf[start:start + CHUNK_ROWS, None] * (width * self.bins))).ravel()
-            for i, weights in enumerate((None, gradient, curvature)):
-                sums[i] += np.bincount(cells, None if weights is None else np.repeat(weights[part], width), sums.shape[1])
-        return sums.reshape(shape)
+        self.leaves: dict[int, list[np.ndarray]] = {}
+
+    def totals(self) -> np.ndarray:
+        """Demand and number of the rows to fit, number of those held out."""
+        return np.array([self.demand[~self.tail].sum(), (~self.tail).sum(), self.tail.sum()], dtype=np.float64)
+
+    def loss(self) -> float:
+        return tweedie_loss(self.demand[self.tail], self.score[self.tail], self.settings.tweedie_power).sum()
+
+    def plant(self, number: int, seed: int) -> None:
+        """Begin a tree: its root holds the rows drawn for it, and apart from them the others."""
+        drawn, (self.gradient, self.curvature) = ~self.tail, np.zeros((2, len(self.demand)))
+        for part in (slice(start, start + CHUNK_ROWS) for start in range(0, len(self.demand), CHUNK_ROWS)):
+            drawn[part] &= _draw(self.keys[part], seed * 1_000_003 + number) < self.settings.row_share
+            self.gradient[part], self.curvature[part] = tweedie_gradients(self.demand[part], self.score[part], self.settings.tweedie_power)
+        self.leaves = {0: [np.flatnonzero(drawn), np.flatnonzero(~drawn)]}
+
+    def split(self, cuts: list[Cut]) -> None:
+        for node, feature, highest, left in cuts:
+            members, codes, cells = next(bundle for bundle in self.bundles if feature in bundle[0])
+            stays = cells[:, members.index(feature)] <= highest
+            self.leaves[left], self.leaves[left + 1] = [], []
+            for rows in self.leaves.pop(node):
+                is_left = stays[codes[rows]]
+                self.leaves[left].append(rows[is_left])
+                self.leaves[left + 1].append(rows[~is_left])
+
+    def histograms(self, nodes: list[int]) -> np.ndarray:
+        """Number of drawn rows and their sums of gradient and curvature, by leaf, feature and bin."""
+        width, bins = self.shape
+        sums = np.zeros((3, len(nodes), width, bins))
+        counted = [np.zeros((3, len(nodes), len(cells))) for _, _, cells in self.bundles]
+        for i, node in enumerate(nodes):
+            for start in range(0, len(self.leaves[node][0]), CHUNK_ROWS):
+                rows = self.leaves[node][0][start:start + CHUNK_ROWS]
+                gradient, curvature = self.gradient[rows], self.curvature[rows]
+                for (_, codes, cells), total in zip(self.bundles, counted):
+                    places = codes[rows].astype(np.int64)
+                    for kind, weights in enumerate((None, gradient, curvature)):
+                        total[kind, i] += np.bincount(places, weights, len(cells))
+        first = np.arange(3 * len(nodes))[:, None] * bins
+        for (members, _, cells), total in zip(self.bundles, counted):
+            for column, feature in enumerate(members):
+                by_bin = np.bincount((first + cells[:, column]).ravel(), total.ravel(), first.size * bins)
+                sums[:, :, feature] = by_bin.reshape(3, len(nodes), bins)
+        return sums
+
+    def add(self, cuts: list[Cut], values: list[float]) -> None:
+        """Make the last splits of a tree and add its values to the scores. Without a planted tree, ``cuts`` are all its splits."""
+        self.leaves = self.leaves or {0: [np.arange(len(self.demand))]}
+        self.split(cuts)
+        for node, parts in self.leaves.items():
+            for rows in parts:
+                self.score[rows] += values[node]
+        self.leaves = {}
+
+
+class _OneTask:
+    """Rows that are all at hand."""
+
+    def __init__(self, rows: _Rows):
+        self.rows = rows
+
+    def totals(self) -> np.ndarray:
+        return self.rows.totals()
+
+    def plant(self, number: int, seed: int) -> tuple[float, np.ndarray]:
+        """Begin a tree; returns the loss of the trees before it and the histograms of its root."""
+        loss = self.rows.loss()
+        self.rows.plant(number, seed)
+        return loss, self.rows.histograms([0])
+
+    def count(self, cuts: list[Cut], nodes: list[int]) -> np.ndarray:
+        """Split further; returns the histograms of some of the new leaves."""
+        self.rows.split(cuts)
+        return self.rows.histograms(nodes)
+
+    def add(self, cuts: list[Cut], values: list[float]) -> None:
+        self.rows.add(cuts, values)
+
+
+class _ManyTasks:
+    """Rows spread over tasks, with the methods of ``_OneTask``. Sums are taken in the order of the parts, so that they repeat to the last bit."""
+
+    def __init__(self, parts: RDD):
+        self.parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+        self.scored, self.former = self.parts, self.parts
+        self.trees: list[tuple[list[Cut], list[float]]] = []
+        self.cuts: list[Cut] = []
+
+    def totals(self) -> np.ndarray:
+        return sum(self.parts.map(lambda rows: rows.totals()).collect())
+
+    def plant(self, number: int, seed: int) -> tuple[float, np.ndarray]:
+        self.planted, self.cuts = (number, seed), []
+
+        def begin(rows: _Rows) -> tuple[float, np.ndarray]:
+            loss = rows.loss()
+            rows.plant(number, seed)
+            return loss, rows.histograms([0])
+
+        losses, sums = zip(*self.scored.map(begin).collect())
+        self._forget(self.former)
+        return sum(losses), sum(sums)
+
+    def count(self, cuts: list[Cut], nodes: list[int]) -> np.ndarray:
+        self.cuts = [*self.cuts, *cuts]
+        planted, made = self.planted, self.cuts
+
+        def split(rows: _Rows) -> np.ndarray:
+            rows.plant(*planted)
+            del rows.leaves[0][1:]  # Rows not drawn count for nothing here.
+            rows.split(made)
+            return rows.histograms(nodes)
+
+        return sum(self.scored.map(split).collect())
+
+    def add(self, cuts: list[Cut], values: list[float]) -> None:
+        self.trees.append(([*self.cuts, *cuts], values))
+        replay = len(self.trees) % REPLAY_TREES == 0
+        trees = list(self.trees) if replay else self.trees[-1:]
+
+        def score(rows: _Rows) -> _Rows:
+            for tree in trees:
+                rows.add(*tree)
+            return rows
+
+        self.former = self.scored
+        self.scored = (self.parts if replay else self.scored).map(score).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _forget(self, scored: RDD) -> None:
+        if scored is not self.parts:
+            scored.unpersist()
+
+    def close(self) -> None:
+        for rdd in (self.former, self.scored, self.parts):
+            rdd.unpersist()
 
 
 def _strength(gradient: np.ndarray, l1: float) -> np.ndarray:
@@ -122,75 +273,63 @@ def _best_splits(nodes: list[int], sums: np.ndarray, features: np.ndarray, setti
     return found
 
 
-def _grow_tree(data: _Rows, number: int, seed: int, gather: Gather) -> list[list]:
-    """Grow one tree level by level, add its values to the scores and return its nodes as [feature, bin, left, right, value, gain].
+def _grow_tree(rows: _OneTask | _ManyTasks, sums: np.ndarray, number: int, seed: int, settings: BoostingSettings) -> list[list]:
+    """Grow one tree level by level from its root's histograms, add its values to the scores and return its nodes as [feature, bin, left, right, value, gain].
 
     Where a level has more splits than the tree may have leaves, those with the highest gain are made.
     """
-    settings, width = data.settings, data.codes.shape[1]
+    width = sums.shape[2]
     features = np.sort(np.random.default_rng([seed, number]).permutation(width)[:max(1, round(width * settings.feature_share))])
-    seen = np.flatnonzero(~data.tail & (_draw(data.keys, seed * 1_000_003 + number) < settings.row_share))
-    gradient, curvature = tweedie_gradients(data.demand, data.score, settings.tweedie_power)
-    sums = gather(data.histograms(seen, np.zeros(len(seen), dtype=np.int64), 1, gradient, curvature))
     totals, nodes = [sums[:, 0, 0].sum(axis=1)], [[LEAF, 0, 0, 0, 0.0, 0.0]]
-    splits, place = _best_splits([0], sums, features, settings), np.zeros(len(data.demand), dtype=np.int64)
+    splits, cuts = _best_splits([0], sums, features, settings), []
     leaves = 1
     while splits and leaves < settings.leaves:
         splits = sorted(splits, key=lambda split: -split.gain)[:settings.leaves - leaves]
         leaves += len(splits)
-        cut, smaller = np.full((len(nodes), 3), LEAF), np.full(len(nodes) + 2 * len(splits), LEAF)
-        for i, split in enumerate(splits):
-            nodes[split.node] = [split.feature, split.bin, len(nodes), len(nodes) + 1, 0.0, split.gain]
-            cut[split.node] = split.feature, split.bin, len(nodes)
-            smaller[len(nodes) + int(2 * split.left[0] > split.total[0])] = i
+        cuts, smaller = [], []
+        for split in splits:
+            first = len(nodes)
+            nodes[split.node] = [split.feature, split.bin, first, first + 1, 0.0, split.gain]
+            cuts.append((split.node, split.feature, split.bin, first))
+            smaller.append(first + int(2 * split.left[0] > split.total[0]))
             totals += [split.left, split.total - split.left]
             nodes += [[LEAF, 0, 0, 0, 0.0, 0.0], [LEAF, 0, 0, 0, 0.0, 0.0]]
-        moved = np.flatnonzero(cut[place, 0] != LEAF)
-        feature, highest, left = cut[place[moved]].T
-        place[moved] = left + (data.codes[moved, feature] > highest)
         if leaves >= settings.leaves:
             break
-        leaf = smaller[place[seen]]
-        counted = leaf != LEAF
-        sums = gather(data.histograms(seen[counted], leaf[counted], len(splits), gradient, curvature))
-        children, below = [], []
+        sums, children, below = rows.count(cuts, smaller), [], []
         for i, split in enumerate(splits):
             first, other = nodes[split.node][2], split.sums - sums[:, i]
             children += [first, first + 1]
-            below += [sums[:, i], other] if smaller[first] == i else [other, sums[:, i]]
-        splits = _best_splits(children, np.stack(below, axis=1), features, settings)
+            below += [sums[:, i], other] if smaller[i] == first else [other, sums[:, i]]
+        splits, cuts = _best_splits(children, np.stack(below, axis=1), features, settings), []
     for node, total in zip(nodes, totals):
         if node[0] == LEAF:
             node[4] = -settings.step_size * float(_strength(total[1], settings.l1)) / (max(float(total[2]), 0.0) + settings.l2)
-    data.score += np.array([node[4] for node in nodes])[place]
+    rows.add(cuts, [node[4] for node in nodes])
     return nodes
 
 
-def _boost(data: _Rows, seed: int, gather: Gather) -> tuple[float, list[list[list]]]:
+def _boost(rows: _OneTask | _ManyTasks, seed: int, settings: BoostingSettings) -> tuple[float, list[list[list]]]:
     """Start value and trees up to the best loss on the validation tail."""
-    settings = data.settings
-    fit, tail = ~data.tail, data.tail
-    total, rows, held_out = gather(np.array([data.demand[fit].sum(), fit.sum(), tail.sum()], dtype=np.float64))
-    start = max(float(np.log(total / rows)), LOWEST_SCORE) if total > 0 else LOWEST_SCORE
-    data.score += start
+    total, fitted, held_out = rows.totals()
+    start = max(float(np.log(total / fitted)), LOWEST_SCORE) if total > 0 else LOWEST_SCORE
+    rows.add([], [start])
     trees, best, best_loss = [], 0, np.inf
-    for number in range(settings.max_trees):
-        trees.append(_grow_tree(data, number, seed, gather))
-        if not held_out:
-            best = len(trees)
-            continue
-        loss = gather(np.array([tweedie_loss(data.demand[tail], data.score[tail], settings.tweedie_power).sum()]))[0]
-        if loss < best_loss:
+    while True:
+        loss, sums = rows.plant(len(trees), seed)
+        if trees and (not held_out or loss < best_loss):
             best, best_loss = len(trees), loss
-        elif len(trees) - best >= settings.patience:
-            break
-    return start, trees[:best]
+        if len(trees) == settings.max_trees or held_out and trees and len(trees) - best >= settings.patience:
+            return start, trees[:best]
+        trees.append(_grow_tree(rows, sums, len(trees), seed, settings))
 
 
-def _add_over_tasks(sums: np.ndarray) -> np.ndarray:
-    """The sum of an array over all tasks of the stage, the same to the last bit in each of them."""
-    messages = BarrierTaskContext.get().allGather(base64.b64encode(sums.astype(np.float64).tobytes()).decode())
-    return np.sum([np.frombuffer(base64.b64decode(m)).reshape(sums.shape) for m in messages], axis=0)
+def _node_table(start: float, trees: list[list[list]], edges: list[np.ndarray]) -> list[tuple]:
+    nodes = [(0, 0, LEAF, 0.0, 0, 0, start, 0.0)]
+    for tree, grown in enumerate(trees, start=1):
+        for node, (feature, cut, left, right, value, gain) in enumerate(grown):
+            nodes.append((tree, node, feature, float(edges[feature][cut]) if feature != LEAF else 0.0, left, right, value, gain))
+    return nodes
 
 
 @dataclass
@@ -272,25 +411,29 @@ def bin_edges(train: DataFrame, feature_names: list[str], bins: int) -> list[np.
 def fit_boosted_trees(train: DataFrame, feature_names: list[str], row_keys: list[str], settings: BoostingSettings, seed: int) -> BoostedTrees:
     """Fit on ``train`` (features, ``demand``, ``is_validation``); rows marked for validation only decide when to stop."""
     edges = bin_edges(train.filter(~F.col("is_validation")), feature_names, settings.max_bins)
-    tasks = 1 + train.count() // settings.task_rows
+    count = train.count()
+    tasks = 1 if count < settings.task_rows else 1 + PARTS_OF_TASK * count // settings.task_rows
     columns = [F.col(name).cast("double").alias(f"f{i}") for i, name in enumerate(feature_names)]
     rows = train.select(*columns, F.col("demand").cast("double"), "is_validation", F.xxhash64(*row_keys).alias("row_key"))
     laid_out = rows.repartition(tasks, "row_key").sortWithinPartitions("row_key", "demand")
 
+    if tasks > 1:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_Rows(batches, edges, settings))], pa.binary())], ["part"])
+
+        spread = _ManyTasks(laid_out.mapInArrow(pack, "part binary").rdd.map(lambda row: pickle.loads(row["part"])))
+        try:
+            return BoostedTrees(_node_table(*_boost(spread, seed, settings), edges))
+        finally:
+            spread.close()
+
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = _Rows(batches, edges, settings)
-        start, trees = _boost(data, seed, _add_over_tasks if tasks > 1 else lambda sums: sums)
-        if tasks > 1 and BarrierTaskContext.get().partitionId() > 0:
-            return
-        nodes = [(0, 0, LEAF, 0.0, 0, 0, start, 0.0)]
-        for tree, grown in enumerate(trees, start=1):
-            for node, (feature, cut, left, right, value, gain) in enumerate(grown):
-                nodes.append((tree, node, feature, float(edges[feature][cut]) if feature != LEAF else 0.0, left, right, value, gain))
+        nodes = _node_table(*_boost(_OneTask(_Rows(batches, edges, settings)), seed, settings), edges)
         names = [part.split()[0] for part in NODE_SCHEMA.split(", ")]
         kinds = [pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.float64(), pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*nodes), kinds)], names)
 
-    return BoostedTrees(sorted(tuple(row) for row in laid_out.mapInArrow(fit, NODE_SCHEMA, barrier=tasks > 1).collect()))
+    return BoostedTrees(sorted(tuple(row) for row in laid_out.mapInArrow(fit, NODE_SCHEMA).collect()))
 
 
 def score_rows(model: BoostedTrees, rows: DataFrame, feature_names: list[str], column: str) -> DataFrame:

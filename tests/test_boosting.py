@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -51,6 +52,24 @@ def test_several_tasks_grow_the_same_trees_as_one(rows):
     assert fit(rows.repartition(7), replace(SMALL, max_trees=3)).nodes == one.nodes != fit(rows, replace(SMALL, max_trees=3), seed=2).nodes
 
 
+def test_spread_rows_need_no_barrier(rows, monkeypatch):
+    # Every barrier exchange takes about a second, several a tree. Scores are also computed from the start again.
+    monkeypatch.setattr(boosting, "REPLAY_TREES", 2)
+    began = time.time()
+    spread = fit(rows, replace(SMALL, max_trees=12, task_rows=2500))
+    assert time.time() - began < 45
+    assert [n[:6] for n in spread.nodes] == [n[:6] for n in fit(rows, replace(SMALL, max_trees=12)).nodes]
+
+
+def test_features_counted_together_keep_their_sums():
+    rng = np.random.default_rng(3)
+    codes = np.column_stack([rng.integers(0, 9, 500), rng.integers(0, 9, 500), rng.integers(0, 2, 500)]).astype(np.uint8)
+    bundles = boosting._bundle(codes, 30)
+    assert [members for members, *_ in bundles] == [[0, 2], [1]]
+    for members, joint, cells in bundles:
+        assert (cells[joint] == codes[:, members]).all()
+
+
 def test_leaves_hold_enough_rows_and_training_stops_early(rows):
     model = fit(rows, replace(SMALL, max_trees=400, patience=5))
     assert 5 < model.tree_count < 400
