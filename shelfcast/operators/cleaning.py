@@ -153,7 +153,8 @@ def validate_purchases(raw: DataFrame, strict: bool = False) -> DataFrame:
     if strict and raw.isEmpty():
         raise DataQualityError("purchases is empty")
 
-    groups = raw.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Few rows repeat, so counting them before the shuffle would only fill each task's memory with its whole share of the log.
+    groups = raw.repartition(*PURCHASE_COLUMNS).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     ts_text = F.col("purchase_timestamp")
     bad_ts = ts_text.isNotNull() & iso_timestamp(ts_text).isNull()
     rules = {

@@ -112,3 +112,14 @@ def test_strict_validation_rejects_empty(spark):
         cleaning.validate_purchases(empty, strict=True)
     report = {r["rule"]: r["violations"] for r in cleaning.validate_purchases(empty).collect()}
     assert report["empty_table"] == 1 and report["repeated_row"] == 0
+
+
+def below_the_shuffle(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    return plan.split("REPARTITION_BY_COL")[-1]
+
+
+def test_quality_report_groups_rows_after_the_shuffle(spark):
+    # A group for almost every row must not fill the memory of the task that scans them.
+    assert "Aggregate" not in below_the_shuffle(cleaning.validate_purchases(spark.createDataFrame(WORKED, RAW_SCHEMA)))
