@@ -1,7 +1,7 @@
 """Daily and monthly roll-ups of cleaned purchases.
 
-Each mart is one ``groupBy`` with partial (map-side) aggregation, so a hot
-product collapses to one row per task before the shuffle. Calendar parts are
+Each mart is one ``groupBy``. That by category adds up within each task before the
+shuffle; that by product shuffles first, as its groups are small. Calendar parts are
 derived from the grouping date, never carried through the aggregate.
 """
 
@@ -64,7 +64,8 @@ def category_daily(clean: DataFrame) -> DataFrame:
 
 def product_daily(clean: DataFrame) -> DataFrame:
     """Per (date, product, category): demand, counts, mean price, discount rate, revenue."""
-    agg = clean.groupBy("date", "product_id", "category").agg(
+    # Most groups are a row or two: summed before the shuffle they would fill each task's memory with its whole share of the log.
+    agg = clean.repartition("date", "product_id", "category").groupBy("date", "product_id", "category").agg(
         F.sum("purchase_probability").alias("demand"),
         F.count("transaction_id").alias("transaction_count"),
         F.avg("effective_price").alias("avg_price"),

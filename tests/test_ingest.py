@@ -123,3 +123,8 @@ def below_the_shuffle(df):
 def test_quality_report_groups_rows_after_the_shuffle(spark):
     # A group for almost every row must not fill the memory of the task that scans them.
     assert "Aggregate" not in below_the_shuffle(cleaning.validate_purchases(spark.createDataFrame(WORKED, RAW_SCHEMA)))
+
+
+def test_product_mart_groups_rows_after_the_shuffle(spark):
+    clean = cleaning.clean_purchases(spark.createDataFrame(WORKED, RAW_SCHEMA))
+    assert "Aggregate" not in below_the_shuffle(marts.product_daily(clean))
