@@ -91,7 +91,8 @@ class _Rows:
             parts.append((np.column_stack(codes).astype(np.uint8), np.maximum(batch.column("demand").to_numpy(), 0.0),
                           batch.column("row_key").to_numpy().view(np.uint64), batch.column("is_validation").to_numpy(zero_copy_only=False)))
         codes, self.demand, self.keys, self.tail = map(np.concatenate, zip(*parts))
-        self.bundles = _bundle(codes, min(MOST_CELLS, len(codes) // 16))
+        # Few rows are counted feature by feature: joint codes would have more values than they save.
+        self.bundles = _bundle(codes, MOST_CELLS if len(codes) > CHUNK_ROWS else 0)
         self.shape = len(edges), max(map(len, edges)) + 1
         self.score = np.zeros(len(self.demand))
         self.settings = settings
