@@ -3,8 +3,9 @@
 Training rows are kept as small bin numbers. Up to ``task_rows`` of them are fitted in one
 task, without any exchange. More are spread over tasks, and each level of a tree is then one
 job: the tasks count their histograms of gradients, and the best splits come from the sum.
-The rows and their scores are cached between the jobs; what an executor loses is computed
-again from the written feature table and the trees so far.
+Between the jobs the rows and their scores stay in Spark's local folders of the executor that
+prepared them, so that a job moves histograms only; what an executor loses is computed again
+from the written feature table and the trees so far.
 
 Which rows a tree sees follows from a hash of the row's keys and the tree's number, so
 a seed gives the same model however the rows are spread, up to rounding in
@@ -13,14 +14,20 @@ the sums of several tasks.
 
 from __future__ import annotations
 
+import mmap
+import os
 import pickle
-from collections.abc import Iterator
+import shutil
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +41,12 @@ LOWEST_SCORE = -20.0
 LEAST_GAIN = 1e-9
 #: Rows whose bins are counted at once.
 CHUNK_ROWS = 1 << 16
-#: Parts into which as many rows as fit one task are cut where rows are spread: a job a level pays only with many tasks at work.
-PARTS_OF_TASK = 4
 #: Values that features counted together may take.
 MOST_CELLS = 4096
-#: Trees after which the scores of spread rows are computed from the start again, so that no job has to carry a long lineage.
+#: Trees that one job repeats where lost rows are prepared again.
 REPLAY_TREES = 50
+#: Times that lost rows are prepared again for one job before training gives up.
+MOST_LAYOUTS = 3
 #: A split: node, feature, highest bin that goes left, number of the left child; the right one follows it.
 Cut = tuple[int, int, int, int]
 
@@ -94,7 +101,7 @@ class _Rows:
         # Few rows are counted feature by feature: joint codes would have more values than they save.
         self.bundles = _bundle(codes, MOST_CELLS if len(codes) > CHUNK_ROWS else 0)
         self.shape = len(edges), max(map(len, edges)) + 1
-        self.score = np.zeros(len(self.demand))
+        self.score, self.gradient, self.curvature = np.zeros((3, len(self.demand)))
         self.settings = settings
         self.leaves: dict[int, list[np.ndarray]] = {}
 
@@ -119,9 +126,9 @@ class _Rows:
             stays = cells[:, members.index(feature)] <= highest
             self.leaves[left], self.leaves[left + 1] = [], []
             for rows in self.leaves.pop(node):
-                is_left = stays[codes[rows]]
-                self.leaves[left].append(rows[is_left])
-                self.leaves[left + 1].append(rows[~is_left])
+                is_left = stays.take(codes.take(rows))
+                self.leaves[left].append(rows.take(np.flatnonzero(is_left)))
+                self.leaves[left + 1].append(rows.take(np.flatnonzero(~is_left)))
 
     def histograms(self, nodes: list[int]) -> np.ndarray:
         """Number of drawn rows and their sums of gradient and curvature, by leaf, feature and bin."""
@@ -177,62 +184,149 @@ class _OneTask:
         self.rows.add(cuts, values)
 
 
+def _folder(run: str, part: int) -> str:
+    """Where an executor keeps a part of the rows: in one of Spark's local folders, which end with the executor."""
+    homes = os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()).split(",")
+    return os.path.join(homes[part % len(homes)], f"boosting-{run}-{part}")
+
+
+def _keep(path: str, value: Any) -> None:
+    """Write a value whole or not at all, its arrays apart from it and aligned."""
+    arrays: list[pickle.PickleBuffer] = []
+    head = pickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+    with tempfile.NamedTemporaryFile(dir=os.path.dirname(path), delete=False) as file:
+        pickle.dump((head, [array.raw().nbytes for array in arrays]), file)
+        for array in arrays:
+            file.write(bytes(-file.tell() % 64))
+            file.write(array.raw())
+    os.replace(file.name, path)
+
+
+def _kept(path: str) -> Any:
+    """A written value. Its arrays are read as they are used, and changes to them stay in memory."""
+    with open(path, "rb") as file:
+        head, sizes = pickle.load(file)
+        place, arrays = file.tell(), []
+        content = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_COPY))
+    for size in sizes:
+        place += -place % 64
+        arrays.append(content[place:place + size])
+        place += size
+    return pickle.loads(head, buffers=arrays)
+
+
 class _ManyTasks:
-    """Rows spread over tasks, with the methods of ``_OneTask``. Sums are taken in the order of the parts, so that they repeat to the last bit."""
+    """Rows spread over tasks, with the methods of ``_OneTask``. Sums are taken in the order of the parts, so that they repeat to the last bit.
+
+    Each job finds the rows as the job before it left them. The two latest states are kept, so that a task can be tried again.
+    """
 
-    def __init__(self, parts: RDD):
-        self.parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
-        self.scored, self.former = self.parts, self.parts
+    def __init__(self, laid_out: DataFrame, edges: list[np.ndarray], settings: BoostingSettings):
+        self.laid_out, self.edges, self.settings = laid_out, edges, settings
         self.trees: list[tuple[list[Cut], list[float]]] = []
+        self.planted: tuple[int, int] | None = None
         self.cuts: list[Cut] = []
+        self.added: tuple[list[Cut], list[float]] = [], []
+        self._lay_out()
+
+    def _lay_out(self) -> None:
+        self.run, self.step, self.scored = uuid.uuid4().hex, 0, 0
+        run, edges, settings = self.run, self.edges, self.settings
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = TaskContext.get().partitionId()
+            rows = _Rows(batches, edges, settings)
+            os.makedirs(_folder(run, part), exist_ok=True)
+            _keep(f"{_folder(run, part)}/rows", rows)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32())], ["part"])
+
+        # The cached part numbers tie each part to the executor that has its rows.
+        self.parts: RDD = self.laid_out.mapInArrow(pack, "part int").rdd.map(lambda row: row["part"]).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def _job(self, act: Callable[[_Rows], Any], scores: bool) -> list:
+        """What ``act`` returns for each part, None where the rows are not at hand. ``scores`` tells that it changes scores and gradients."""
+        run, step, scored = self.run, self.step, self.scored
+
+        def work(part: int) -> tuple[int, Any]:
+            folder = _folder(run, part)
+            try:
+                rows = _kept(f"{folder}/rows")
+                if step:
+                    (at, rows.leaves), (scored_at, *state) = _kept(f"{folder}/leaves-{step % 2}"), _kept(f"{folder}/scores-{scored % 2}")
+                    if (at, scored_at) != (step, scored):
+                        return part, None
+                    rows.score, rows.gradient, rows.curvature = state
+            except FileNotFoundError:
+                return part, None
+            result = act(rows)
+            if scores:
+                _keep(f"{folder}/scores-{(scored + 1) % 2}", (scored + 1, rows.score, rows.gradient, rows.curvature))
+            _keep(f"{folder}/leaves-{(step + 1) % 2}", (step + 1, rows.leaves))
+            return part, result
+
+        found = [result for _, result in sorted(self.parts.map(work).collect(), key=lambda pair: pair[0])]
+        self.step, self.scored = step + 1, scored + int(scores)
+        return found
+
+    def _run(self, act: Callable[[_Rows], Any], scores: bool = False) -> list:
+        found = self._job(act, scores)
+        for _ in range(MOST_LAYOUTS):
+            if all(result is not None for result in found):
+                return found
+            # An executor was lost, or a task ran apart from its rows: prepare them anew and repeat the trees so far.
+            self.close()
+            self._lay_out()
+            for start in range(0, len(self.trees), REPLAY_TREES):
+                self._repeat(self.trees[start:start + REPLAY_TREES], None, [])
+            self._repeat([], self.planted, self.cuts)
+            found = self._job(act, scores)
+        raise RuntimeError("training rows were lost again and again")
+
+    def _repeat(self, trees: list[tuple[list[Cut], list[float]]], planted: tuple[int, int] | None, cuts: list[Cut]) -> None:
+        def again(rows: _Rows) -> None:
+            for tree in trees:
+                rows.add(*tree)
+            if planted:
+                rows.plant(*planted)
+                rows.split(cuts)
+
+        self._job(again, scores=True)
 
     def totals(self) -> np.ndarray:
-        return sum(self.parts.map(lambda rows: rows.totals()).collect())
+        return sum(self._run(lambda rows: rows.totals(), scores=True))
 
     def plant(self, number: int, seed: int) -> tuple[float, np.ndarray]:
-        self.planted, self.cuts = (number, seed), []
+        added = self.added
 
         def begin(rows: _Rows) -> tuple[float, np.ndarray]:
+            rows.add(*added)
             loss = rows.loss()
             rows.plant(number, seed)
             return loss, rows.histograms([0])
 
-        losses, sums = zip(*self.scored.map(begin).collect())
-        self._forget(self.former)
+        losses, sums = zip(*self._run(begin, scores=True))
+        self.trees = [*self.trees, ([*self.cuts, *added[0]], added[1])]
+        self.planted, self.cuts = (number, seed), []
         return sum(losses), sum(sums)
 
     def count(self, cuts: list[Cut], nodes: list[int]) -> np.ndarray:
-        self.cuts = [*self.cuts, *cuts]
-        planted, made = self.planted, self.cuts
-
         def split(rows: _Rows) -> np.ndarray:
-            rows.plant(*planted)
-            del rows.leaves[0][1:]  # Rows not drawn count for nothing here.
-            rows.split(made)
+            rows.split(cuts)
             return rows.histograms(nodes)
 
-        return sum(self.scored.map(split).collect())
+        sums = sum(self._run(split))
+        self.cuts = [*self.cuts, *cuts]
+        return sums
 
     def add(self, cuts: list[Cut], values: list[float]) -> None:
-        self.trees.append(([*self.cuts, *cuts], values))
-        replay = len(self.trees) % REPLAY_TREES == 0
-        trees = list(self.trees) if replay else self.trees[-1:]
-
-        def score(rows: _Rows) -> _Rows:
-            for tree in trees:
-                rows.add(*tree)
-            return rows
-
-        self.former = self.scored
-        self.scored = (self.parts if replay else self.scored).map(score).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def _forget(self, scored: RDD) -> None:
-        if scored is not self.parts:
-            scored.unpersist()
+        """The next tree's first job does it, as it has the rows at hand."""
+        self.added = cuts, values
 
     def close(self) -> None:
-        for rdd in (self.former, self.scored, self.parts):
-            rdd.unpersist()
+        """Remove the rows that this training wrote."""
+        run = self.run
+        self.parts.foreach(lambda part: shutil.rmtree(_folder(run, part), ignore_errors=True))
+        self.parts.unpersist()
 
 
 def _strength(gradient: np.ndarray, l1: float) -> np.ndarray:
@@ -413,16 +507,15 @@ def fit_boosted_trees(train: DataFrame, feature_names: list[str], row_keys: list
     """Fit on ``train`` (features, ``demand``, ``is_validation``); rows marked for validation only decide when to stop."""
     edges = bin_edges(train.filter(~F.col("is_validation")), feature_names, settings.max_bins)
     count = train.count()
-    tasks = 1 if count < settings.task_rows else 1 + PARTS_OF_TASK * count // settings.task_rows
+    # Spread rows keep all cores busy in every round of tasks.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 if count < settings.task_rows else cores * (1 + count // (settings.task_rows * cores))
     columns = [F.col(name).cast("double").alias(f"f{i}") for i, name in enumerate(feature_names)]
     rows = train.select(*columns, F.col("demand").cast("double"), "is_validation", F.xxhash64(*row_keys).alias("row_key"))
     laid_out = rows.repartition(tasks, "row_key").sortWithinPartitions("row_key", "demand")
 
     if tasks > 1:
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(_Rows(batches, edges, settings))], pa.binary())], ["part"])
-
-        spread = _ManyTasks(laid_out.mapInArrow(pack, "part binary").rdd.map(lambda row: pickle.loads(row["part"])))
+        spread = _ManyTasks(laid_out, edges, settings)
         try:
             return BoostedTrees(_node_table(*_boost(spread, seed, settings), edges))
         finally:

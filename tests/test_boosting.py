@@ -1,3 +1,4 @@
+import shutil
 import time
 from dataclasses import replace
 
@@ -61,6 +62,24 @@ def test_spread_rows_need_no_barrier(rows, monkeypatch):
     assert [n[:6] for n in spread.nodes] == [n[:6] for n in fit(rows, replace(SMALL, max_trees=12)).nodes]
 
 
+def test_spread_rows_stay_on_their_executors_and_are_prepared_again_where_lost(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "REPLAY_TREES", 2)
+    settings, cached, count = replace(SMALL, max_trees=6), [], boosting._ManyTasks.count
+
+    def watched(spread, *args):
+        cached.append(sum(info.memSize() + info.diskSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()
+                          if info.id() == spread.parts.id()))
+        if len(cached) == 8:  # In the middle of a tree one part loses its rows.
+            run = spread.run
+            spread.parts.filter(lambda part: part == 1).foreach(lambda part: shutil.rmtree(boosting._folder(run, part)))
+        return count(spread, *args)
+
+    monkeypatch.setattr(boosting._ManyTasks, "count", watched)
+    spread = fit(rows, replace(settings, task_rows=2500))
+    assert len(cached) > 8 and 0 < max(cached) < 5000
+    assert [n[:6] for n in spread.nodes] == [n[:6] for n in fit(rows, settings).nodes]
+
+
 def test_features_counted_together_keep_their_sums():
     rng = np.random.default_rng(3)
     codes = np.column_stack([rng.integers(0, 9, 500), rng.integers(0, 9, 500), rng.integers(0, 2, 500)]).astype(np.uint8)
