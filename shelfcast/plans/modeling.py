@@ -13,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
@@ -248,14 +250,15 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Boosting
                           ) -> DataFrame:
     """Refit statistics, lag fill and model on each fold's train months; score its test month.
 
-    Each fold is one distributed fit (at most four); fold metrics are
+    Each fold is one distributed fit (at most four). A fit is a chain of short jobs that leave
+    cores idle in between, so the folds are fitted at the same time. Fold metrics are
     computed by Spark and only the per-fold metric rows are unioned.
     """
-    base = conformed(spark, data_dir)
+    base = materialize(conformed(spark, data_dir), "backtest_panel")
     lagged_all = demand_lags(base)
     folds = forecast.walk_forward_folds(lagged_all).collect()
-    per_fold = []
-    for fold in folds:
+
+    def fold_metrics(fold: Row) -> list[Row]:
         f, m0 = fold["fold"], fold["m0"]
         tagged = forecast.fold_rows(lagged_all, spark.createDataFrame([(f, m0)], "fold int, m0 int"))
         train_fill = tagged.filter(F.col("split") == "train").groupBy("store_id", "category").agg(
@@ -268,6 +271,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Boosting
             "demand_lag1": F.coalesce("demand_lag1", "_all"),
             "demand_roll7_mean": F.coalesce("demand_roll7_mean", "_all"),
         }).drop("_all")
+        relagged = materialize(relagged, "backtest_fold")
         train = relagged.filter(F.col("split") == "train")
         cat_stats, vocab = _feature_tables(train)
         names = features.feature_names(vocab)
@@ -276,11 +280,12 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, settings: Boosting
             model = models.fit_boosted(matrix.filter(F.col("split") == "train"), names, settings,
                                        seed=settings.seed + f)
             scored = models.predict(model, matrix.filter(F.col("split") == "test"), names)
-            metrics = forecast.forecast_metrics(scored.withColumn("fold", F.lit(f)), ["fold"]).collect()
+            return forecast.forecast_metrics(scored.withColumn("fold", F.lit(f)), ["fold"]).collect()
         finally:
             matrix.unpersist()
-        per_fold.extend(metrics)
+
+    with ThreadPoolExecutor(max(1, len(folds))) as pool:
+        per_fold = [pool.submit(inheritable_thread_target(spark)(fold_metrics), fold) for fold in folds]
     schema = "fold int, n long, rmse double, mae double, r2 double, wmape double"
-    rows = [(r["fold"], r["n"], r["rmse"], r["mae"], r["r2"], r["wmape"]) for r in per_fold]
+    rows = [(r["fold"], r["n"], r["rmse"], r["mae"], r["r2"], r["wmape"]) for done in per_fold for r in done.result()]
     return forecast.fold_summary(spark.createDataFrame(rows, schema))
-

@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
 from shelfcast.operators import features, forecast, models
+from shelfcast.operators.boosting import LEAF, BoostedTrees
 from shelfcast.plans import forecasting, modeling, panel
 from shelfcast.sources import storage
 
@@ -90,6 +93,28 @@ def test_walk_forward_backtest_scores_every_fold(spark, sf_mid):
     assert result[None]["n"] == sum(fold["test_rows"] for fold in folds.values())
 
 
+def test_backtest_fits_its_folds_at_the_same_time(spark, tmp_path, monkeypatch):
+    days = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(182)]
+    rows = [(day, "s1", "Books", 20.0 + i % 5, 21.0, 1.0, 0.05, 3, float(i % 4), day.weekday(), day.month, int(day.weekday() > 4), 0)
+            for i, day in enumerate(days)]
+    spark.createDataFrame(rows, "date timestamp, store_id string, category string, price double, avg_price double, avg_discount double, "
+                                "avg_discount_rate double, transaction_count long, demand double, day_of_week int, month int, is_weekend int, "
+                                "is_holiday_season int").write.parquet(f"{tmp_path}/demand_history.parquet")
+    together = threading.Barrier(4)
+
+    def fit(train, names, settings, seed):
+        together.wait(120)  # Breaks unless all four folds get here.
+        return BoostedTrees([(0, 0, LEAF, 0.0, 0, 0, math.log(seed - settings.seed + 1), 0.0)])
+
+    monkeypatch.setattr(models, "fit_boosted", fit)
+    found = {r["fold"]: r for r in modeling.walk_forward_backtest(spark, str(tmp_path)).collect()}
+    # Each fold is scored by its own model on its own month: March to June.
+    for fold in range(4):
+        month = [row[8] for row in rows if row[0].month == fold + 3]
+        assert found[fold]["n"] == len(month)
+        assert found[fold]["mae"] == pytest.approx(np.mean([abs(demand - fold - 1) for demand in month]))
+
+
 def test_categories_that_differ_in_case_get_columns_of_their_own(spark):
     train = spark.createDataFrame([("Clothing",), ("clothing",), ("Books",)], "category string")
     columns = features.vocabulary_columns(panel.stats.category_vocabulary(train))
