@@ -14,6 +14,7 @@ the sums of several tasks.
 
 from __future__ import annotations
 
+import gc
 import mmap
 import os
 import pickle
@@ -47,6 +48,9 @@ MOST_CELLS = 4096
 REPLAY_TREES = 50
 #: Times that lost rows are prepared again for one job before training gives up.
 MOST_LAYOUTS = 3
+#: Length that a job's function is filled up to, more than one network segment. What is shorter is held back for some 40 ms,
+#: until the Python worker has confirmed the beginning of its task.
+FILLED_BYTES = 80_000
 #: A split: node, feature, highest bin that goes left, number of the left child; the right one follows it.
 Cut = tuple[int, int, int, int]
 
@@ -247,7 +251,9 @@ class _ManyTasks:
         """What ``act`` returns for each part, None where the rows are not at hand. ``scores`` tells that it changes scores and gradients."""
         run, step, scored = self.run, self.step, self.scored
 
-        def work(part: int) -> tuple[int, Any]:
+        def work(part: int, filling: bytes = bytes(FILLED_BYTES)) -> tuple[int, Any]:
+            if not gc.get_freeze_count():
+                gc.freeze()  # Workers look for garbage after each task: the loaded packages are left out from now on.
             folder = _folder(run, part)
             try:
                 rows = _kept(f"{folder}/rows")

@@ -1,9 +1,11 @@
+import gc
 import shutil
 import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD, cloudpickle
 from pyspark.sql import functions as F
 
 from shelfcast.config import BoostingSettings
@@ -80,6 +82,22 @@ def test_spread_rows_stay_on_their_executors_and_are_prepared_again_where_lost(s
     assert [n[:6] for n in spread.nodes] == [n[:6] for n in fit(rows, settings).nodes]
 
 
+def test_jobs_of_spread_rows_start_without_delay(rows, monkeypatch):
+    # A tree takes several jobs, so what each waits for adds up over hundreds of trees.
+    sent, frozen, map_parts, run = [], [], RDD.map, boosting._ManyTasks._run
+
+    def watched(spread, act, scores=False):
+        with monkeypatch.context() as patch:
+            patch.setattr(RDD, "map", lambda parts, f, *args: sent.append(len(cloudpickle.dumps(f))) or map_parts(parts, f, *args))
+            found = run(spread, lambda part: (act(part), gc.get_freeze_count()), scores)
+        frozen.extend(count for _, count in found)
+        return [result for result, _ in found]
+
+    monkeypatch.setattr(boosting._ManyTasks, "_run", watched)
+    fit(rows, replace(SMALL, max_trees=2, task_rows=2500))
+    assert min(sent) > 65_536 and min(frozen) > 0
+
+
 def test_features_counted_together_keep_their_sums():
     rng = np.random.default_rng(3)
     codes = np.column_stack([rng.integers(0, 9, 500), rng.integers(0, 9, 500), rng.integers(0, 2, 500)]).astype(np.uint8)
